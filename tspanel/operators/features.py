@@ -13,43 +13,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tspanel.operators.correlation import _acf_from_sums, _series_sums, numbered
+from tspanel.operators.correlation import acf_at, acf_sums, centred_lags
 
 ACF_FEATURE_NAMES = ["x_acf1", "x_acf10", "diff1_acf1", "diff1_acf10", "diff2_acf1", "diff2_acf10", "seas_acf1"]
 
 
 def acf_features(df: DataFrame, ids: Sequence[str], time_col: str, value_col: str, season: int) -> DataFrame:
-    """Seven autocorrelation summaries per series from one window pass and one
-    aggregate: ``x_acf1`` and ``x_acf10`` (sum of squares over lags 1..10) of
-    the values, the same of the first and second differences, and
-    ``seas_acf1``, the autocorrelation at the season length.  Ten-lag sums
-    are null for sequences of ten values or fewer; ``seas_acf1`` is null when
-    the series is not longer than the season."""
-    xlags = max(10, season)
-    lagged = numbered(df, ids, time_col, value_col, max(xlags, 12))
-    z = [F.col("_z")] + [F.col(f"_z{k}") for k in range(1, max(xlags, 12) + 1)]
-    d1 = [z[j] - z[j + 1] for j in range(11)]
-    d2 = [d1[j] - d1[j + 1] for j in range(10)] + [z[10] - 2 * z[11] + z[12]]
-    sums = lagged.groupBy(*ids).agg(
-        *_series_sums(z[: xlags + 1], xlags, "x"), *_series_sums(d1, 10, "a"), *_series_sums(d2, 10, "b")
+    """Seven autocorrelation summaries per series: ``x_acf1`` and ``x_acf10``
+    (sum of squares over lags 1..10) of the values, the same of the first and
+    second differences, and ``seas_acf1``, the autocorrelation at the season
+    length.  Each sequence is centred on its own mean.  Ten-lag sums are null
+    for sequences of ten values or fewer; ``seas_acf1`` is null when the
+    series is not longer than the season."""
+    w = Window.partitionBy(*ids).orderBy(time_col)
+    y = F.col(value_col)
+    present = df.where(y.isNotNull()).select(*ids, time_col, value_col)
+    lag1, lag2 = F.lag(y, 1).over(w), F.lag(y, 2).over(w)
+    diffs = present.select(*ids, time_col, value_col, (y - lag1).alias("_d1"), (y - 2 * lag1 + lag2).alias("_d2"))
+    xl = max(10, season)
+    lagged = centred_lags(
+        diffs, ids, time_col,
+        {"x": F.col(value_col), "a": F.col("_d1"), "b": F.col("_d2")},
+        {"x": xl, "a": 10, "b": 10},
     )
+    sums = lagged.groupBy(*ids).agg(*acf_sums("x", xl), *acf_sums("a", 10), *acf_sums("b", 10))
 
-    def sum10(tag: str) -> Column:
+    def sum10(name: str) -> Column:
         total = None
         for k in range(1, 11):
-            r = _acf_from_sums(tag, k)
+            r = acf_at(name, k)
             total = r * r if total is None else total + r * r
-        return F.when(F.col(f"{tag}n") > 10, total)
+        return F.when(F.col(f"{name}_n") > 10, total)
 
     return sums.select(
         *ids,
-        _acf_from_sums("x", 1).alias("x_acf1"),
+        acf_at("x", 1).alias("x_acf1"),
         sum10("x").alias("x_acf10"),
-        _acf_from_sums("a", 1).alias("diff1_acf1"),
+        acf_at("a", 1).alias("diff1_acf1"),
         sum10("a").alias("diff1_acf10"),
-        _acf_from_sums("b", 1).alias("diff2_acf1"),
+        acf_at("b", 1).alias("diff2_acf1"),
         sum10("b").alias("diff2_acf10"),
-        F.when(F.col("xn") > season, _acf_from_sums("x", season)).alias("seas_acf1"),
+        F.when(F.col("x_n") > season, acf_at("x", season)).alias("seas_acf1"),
     )
 
 
@@ -205,7 +209,7 @@ def local_outlier_factor(
     k_eff = min(k, n - 1)
     proj = principal_components(pts.select("_id", *cols), ["_id"], cols, 1).select("_id", F.col("pc1").alias("_proj"))
     pts = pts.join(proj, "_id")
-    buckets = max(1, int(math.ceil(n / (2.0 * k_eff))))
+    buckets = max(2, int(math.ceil(n / (2.0 * k_eff))))
     disc = QuantileDiscretizer(numBuckets=buckets, inputCol="_proj", outputCol="_b", relativeError=1e-4)
     bucketizer = disc.fit(pts)
     pts = bucketizer.transform(pts).withColumn("_b", F.col("_b").cast("int"))
@@ -284,3 +288,88 @@ def local_outlier_factor(
         .agg(F.avg(F.col("_lrd_o") / F.col("_lrd")).alias("lof"))
     )
     return lof.select(*[F.col(f"_id.{i}").alias(i) for i in ids], "lof", (F.col("lof") > threshold).alias("is_outlier"))
+
+
+STL_FEATURE_NAMES = [
+    "nperiods", "seasonal_period", "trend", "spike", "linearity", "curvature",
+    "e_acf1", "e_acf10", "seasonal_strength", "peak", "trough",
+]
+
+
+def stl_features(
+    df: DataFrame, ids: Sequence[str], time_col: str, value_col: str, period: int, *, seasonal: int = 13
+) -> DataFrame:
+    """Strength of trend and seasonality and shape features per series, from
+    a non-robust STL of the series z-scored against its own mean and sample
+    deviation.
+
+    ``trend`` is ``1 - var(R)/var(T + R)`` and ``seasonal_strength`` is
+    ``1 - var(R)/var(S + R)``, both clipped to [0, 1].  ``spike`` is the
+    variance of the leave-one-out variances of R.  ``linearity`` and
+    ``curvature`` are the coefficients of T on orthonormal polynomials of
+    degree 1 and 2 in time (positive: rising, convex).  ``e_acf1`` and
+    ``e_acf10`` are the remainder's lag-1 autocorrelation and sum of squares
+    over lags 1..10.  ``peak`` and ``trough`` are the season positions
+    (1..period) of the extremes of S.  Only the decomposition runs in Python;
+    every feature is a native aggregate over its output."""
+    from tspanel.operators import decompose
+    from tspanel.operators.smoothing import standardize
+
+    z = standardize(df.where(F.col(value_col).isNotNull()), ids, value_col, "_zy")
+    parts = decompose.stl(z.select(*ids, time_col, "_zy"), ids, time_col, "_zy", period, seasonal=seasonal)
+    w_all = Window.partitionBy(*ids)
+    w_ord = Window.partitionBy(*ids).orderBy(time_col)
+    R, T, S = F.col("remainder"), F.col("trend"), F.col("seasonal")
+    rows = parts.where(R.isNotNull()).select(
+        *ids, time_col, "trend", "seasonal", "remainder",
+        F.row_number().over(w_ord).alias("_t"),
+        F.count(F.lit(1)).over(w_all).alias("_n"),
+        F.sum(R).over(w_all).alias("_s1"),
+        F.sum(R * R).over(w_all).alias("_s2"),
+    )
+    n = F.col("_n").cast("double")
+    r = F.col("remainder")
+    loo_var = (F.col("_s2") - r * r - (F.col("_s1") - r) * (F.col("_s1") - r) / (n - 1)) / (n - 2)
+    tc = F.col("_t") - (n + 1) / 2
+    q = tc * tc - (n * n - 1) / 12
+    q_norm = F.sqrt(n * (n * n - 1) * (3 * n * n - 7) / 240 - n * ((n * n - 1) / 12) * ((n * n - 1) / 12))
+    pos = ((F.col("_t") - 1) % period) + 1
+    agg = rows.groupBy(*ids).agg(
+        F.var_samp(R).alias("_vr"),
+        F.var_samp(T + R).alias("_vtr"),
+        F.var_samp(S + R).alias("_vsr"),
+        F.var_samp(loo_var).alias("spike"),
+        F.sum(T * tc).alias("_lin"),
+        F.sum(T * q).alias("_cur"),
+        F.first(F.sqrt(n * (n * n - 1) / 12)).alias("_p1n"),
+        F.first(q_norm).alias("_p2n"),
+        F.max_by(pos, S).cast("int").alias("peak"),
+        F.min_by(pos, S).cast("int").alias("trough"),
+    )
+
+    def strength(v: str) -> Column:
+        return F.least(F.greatest(F.lit(1.0) - F.try_divide(F.col("_vr"), F.nullif(F.col(v), F.lit(0.0))), F.lit(0.0)), F.lit(1.0))
+
+    from tspanel.operators.correlation import acf_wide
+
+    e = acf_wide(parts.where(R.isNotNull()), ids, time_col, "remainder", 10)
+    e_sum = None
+    for k in range(1, 11):
+        term = F.col(f"acf{k}") * F.col(f"acf{k}")
+        e_sum = term if e_sum is None else e_sum + term
+    e = e.select(*ids, F.col("acf1").alias("e_acf1"), F.when(F.col("n") > 10, e_sum).alias("e_acf10"))
+    out = agg.join(e, list(ids), "left")
+    return out.select(
+        *ids,
+        F.lit(1).alias("nperiods"),
+        F.lit(period).alias("seasonal_period"),
+        strength("_vtr").alias("trend"),
+        "spike",
+        F.try_divide(F.col("_lin"), F.col("_p1n")).alias("linearity"),
+        F.try_divide(F.col("_cur"), F.nullif(F.col("_p2n"), F.lit(0.0))).alias("curvature"),
+        "e_acf1",
+        "e_acf10",
+        strength("_vsr").alias("seasonal_strength"),
+        "peak",
+        "trough",
+    )

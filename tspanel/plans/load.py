@@ -302,3 +302,76 @@ def load_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFram
     from tspanel.operators.correlation import pearson_by_group
 
     return pearson_by_group(both, ["area"], "load", "temp", n_name="n_days")
+
+
+def load_mstl(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (24, 168, 8760)) -> DataFrame:
+    """Daily, weekly and yearly seasonal components, trend and remainder of
+    each zone's hourly load in the study window.  Gaps in the hourly grid are
+    filled linearly first, since the decomposition is positional."""
+    from tspanel.operators import decompose
+
+    means = study_window(zone_hour_means(wide(spark, data_dir)))
+    g = grid.regular_grid(means, ZONE, "ds", "load", gap_col=None)
+    filled = grid.interpolate_linear(g, ZONE, "ds", "load")
+    return decompose.mstl(filled, ZONE, "ds", "load", list(periods))
+
+
+# ---------------------------------------------------------------- stored tables
+
+def load_long_ingest(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Replace the stored long table at ``table_path`` with the parsed present
+    readings of the wide export and return the stored rows."""
+    from tspanel.sources.tables import replace_table
+
+    return replace_table(load_long(spark, data_dir), table_path)
+
+
+def load_table_create(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Store the raw wide export as table ``load`` at ``table_path`` unless it
+    already exists there; return the stored rows either way."""
+    from tspanel.sources.tables import create_table_if_absent
+
+    return create_table_if_absent(wide(spark, data_dir), table_path)
+
+
+def upsert_long(existing: DataFrame, updates_wide: DataFrame) -> DataFrame:
+    """Merge restated and late wide rows into a long table.
+
+    Every zone and hour present in ``updates_wide`` (a reading or not) is
+    replaced by the update's readings; other rows of ``existing`` stay.  The
+    replaced keys are removed with an anti-join on (zone, hour), so no row of
+    the existing table is compared with more than its own key."""
+    panel = hourly_panel(updates_wide)
+    touched = panel.select("zone_id", "ds").distinct()
+    kept = existing.join(touched, ["zone_id", "ds"], "left_anti")
+    fresh = panel.where(F.col("load").isNotNull()).select("zone_id", "load", "ds")
+    return kept.select("zone_id", "load", "ds").unionByName(fresh)
+
+
+def load_long_upsert(spark: SparkSession, table_path: str, updates_wide: DataFrame) -> DataFrame:
+    """Merge ``updates_wide`` into the stored long table at ``table_path`` and
+    store the result as its next version."""
+    from tspanel.sources.tables import read_current, replace_table
+
+    merged = upsert_long(read_current(spark, table_path), updates_wide)
+    return replace_table(merged, table_path)
+
+
+def complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy of days with all 24 hours present."""
+    return load_daily_totals(spark, data_dir).where(F.col("n_hours") == 24)
+
+
+def load_daily_acf(spark: SparkSession, data_dir: str, nlags: int = 14) -> DataFrame:
+    """Autocorrelation at lags 0 to 14 of each zone's complete-day energy,
+    taken as an equally spaced sequence (skipped days are not filled)."""
+    from tspanel.operators.correlation import acf
+
+    return acf(complete_days(spark, data_dir), ZONE, "date", "total_load", nlags).select("zone_id", "lag", "acf")
+
+
+def load_daily_acf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven autocorrelation features of complete-day energy with a weekly season."""
+    from tspanel.operators.features import acf_features
+
+    return acf_features(complete_days(spark, data_dir), ZONE, "date", "total_load", 7)

@@ -60,3 +60,36 @@ def tourism_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 def tourism_feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local outlier factor over 20 neighbours in scaled feature space."""
     return features.local_outlier_factor(tourism_scaled_features(spark, data_dir), KEY, ACF_FEATURES, 20)
+
+
+def tourism_stl_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend and seasonal strength, spikiness, linearity, curvature, remainder
+    autocorrelation and seasonal peak and trough per series, from a
+    non-robust STL (season 4, seasonal window 13) of the z-scored series."""
+    values = series(spark, data_dir).where(F.col("y").isNotNull())
+    return features.stl_features(values, KEY, "ds", "y", SEASON, seasonal=13)
+
+
+def tourism_strength_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend strength against seasonal strength of every series, with its
+    region, state and purpose for comparisons by state."""
+    feats = tourism_stl_features(spark, data_dir).select(
+        "unique_id", F.col("trend").alias("trend_strength"), "seasonal_strength"
+    )
+    parts = split_key_tail(F.col("unique_id"), ["state", "purpose"], "region")
+    return feats.select(
+        "unique_id", parts["region"].alias("region"), parts["state"].alias("state"),
+        parts["purpose"].alias("purpose"), "trend_strength", "seasonal_strength",
+    )
+
+
+def custom_features_apply(spark: SparkSession, data_dir: str, fns=None, names=None) -> DataFrame:
+    """Caller feature functions applied to every series (by default the
+    example lumpiness, stability, crossing-points and flat-spots features)."""
+    from tspanel.operators import feature_fns
+
+    values = series(spark, data_dir).where(F.col("y").isNotNull())
+    return features.custom_features(
+        values, KEY, "ds", "y",
+        fns or feature_fns.EXAMPLE_FEATURES, names or feature_fns.EXAMPLE_NAMES, SEASON,
+    )

@@ -79,10 +79,16 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The version folder the table at ``path`` currently points to."""
-    pointer = f"{path}/_CURRENT"
-    if not table_exists(spark, pointer):
+    jvm = spark.sparkContext._jvm
+    pointer = jvm.org.apache.hadoop.fs.Path(f"{path}/_CURRENT")
+    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(pointer):
         return None
-    return spark.read.text(pointer).first()[0].strip()
+    stream = fs.open(pointer)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

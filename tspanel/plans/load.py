@@ -375,3 +375,22 @@ def load_daily_acf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from tspanel.operators.features import acf_features
 
     return acf_features(complete_days(spark, data_dir), ZONE, "date", "total_load", 7)
+
+
+def load_daily_stl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust STL of each zone's complete-day energy with a weekly season
+    (period 7, seasonal window 7), separating the weekday pattern from the
+    slow trend and from unusual days."""
+    from tspanel.operators import decompose
+
+    days = complete_days(spark, data_dir).select("zone_id", "date", "total_load")
+    return decompose.stl(days, ZONE, "date", "total_load", 7, seasonal=7, robust=True)
+
+
+def load_daily_ljung_box(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
+    """Ljung-Box white-noise test of each zone's complete-day energy at lags
+    1 to 14: strong weekly dependence shows as tiny p-values."""
+    from tspanel.operators.correlation import acf, ljung_box
+
+    rows = acf(complete_days(spark, data_dir), ZONE, "date", "total_load", max_lag)
+    return ljung_box(rows, ZONE, max_lag).select("zone_id", "lag", "q", "p_value")

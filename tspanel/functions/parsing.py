@@ -19,7 +19,7 @@ def parse_number(raw: Column) -> Column:
     """Delete every comma and read the rest as a double; anything that is not a
     finite decimal number (null, empty text, 'n/a', 'NaN', free-text notes)
     becomes null.  Never raises, whatever the text."""
-    text = F.regexp_replace(raw.cast("string"), ",", "")
+    text = F.translate(raw.cast("string"), ",", "")
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 

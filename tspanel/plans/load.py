@@ -29,7 +29,7 @@ from tspanel.functions.keys import normalize_label
 from tspanel.functions.parsing import hour_columns, parse_number
 from tspanel.operators import calendar_aggs, grid, quality
 from tspanel.operators.reshape import day_start, wide_to_long
-from tspanel.sources.tables import read_table
+from tspanel.sources.tables import read_table, spread
 
 HOURS = hour_columns()
 ZONE = ["zone_id"]
@@ -40,8 +40,8 @@ HOLDOUT_START = dt.datetime(2008, 1, 1)
 
 
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw wide table."""
-    return read_table(spark, data_dir, "load_history")
+    """The raw wide table, spread over at least one task per core for parsing."""
+    return spread(read_table(spark, data_dir, "load_history"))
 
 
 def hourly_panel(df: DataFrame, *, keep_raw: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:

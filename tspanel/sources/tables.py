@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one task per core.
+
+    A table stored as a few large row groups scans as a few tasks; when the
+    scan has fewer partitions than the session's default parallelism the rows
+    are redistributed round-robin before the work.  A large table already
+    scans as many splits and is returned unchanged, with no shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_row_counts(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count`` (all stored rows).
 
@@ -115,6 +128,7 @@ def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
 
 __all__ = [
     "read_table",
+    "spread",
     "table_row_counts",
     "shared_scratch_dir",
     "table_exists",

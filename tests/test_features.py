@@ -183,3 +183,14 @@ def test_daily_acf_matches_numpy(spark, small_dir):
         for k in range(15):
             v = got[(got.zone_id == zone) & (got.lag == k)]["acf"].iloc[0]
             assert close(None if pd.isna(v) else float(v), acf_np(x, k))
+
+
+def test_daily_acf_features_match_numpy(spark, odd_dir):
+    got = load.load_daily_acf_features(spark, odd_dir).toPandas().set_index("zone_id")
+    daily = load.complete_days(spark, odd_dir).toPandas().sort_values(["zone_id", "date"])
+    assert set(got.index) == set(daily["zone_id"])
+    for zone, g in daily.groupby("zone_id"):
+        want = acf_features_np(g["total_load"].to_numpy(), 7)
+        for col, v in want.items():
+            value = got.loc[zone, col]
+            assert close(None if pd.isna(value) else float(value), v), (zone, col, value, v)

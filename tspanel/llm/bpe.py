@@ -10,6 +10,7 @@ remembered between slices, so a frequent word is encoded once per worker.
 from __future__ import annotations
 
 import base64
+import os
 from bisect import bisect_right
 from collections import defaultdict
 from functools import lru_cache
@@ -191,11 +192,17 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "dec
     return df.withColumn(decoded, bytes_of(F.col(ids)))
 
 
-def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str) -> DataFrame:
+def default_ranks() -> str:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every
     document: equal digests show that two tokenisations agree without
     comparing texts."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    ranks_path = ranks_path or default_ranks()
     both = decode(encode(documents, ranks_path), ranks_path)
     return both.select(
         "doc_id",

@@ -12,17 +12,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the session's checkpoint folder, so
-    that a lost executor costs a re-read and not a recomputation.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can reach.
 
-    The folder is the one named by ``spark.checkpoint.dir``.  Only a local
-    session, whose executor shares the machine's disk, may leave it unset."""
-    spark = df.sparkSession
+    It is the one named by ``spark.checkpoint.dir``.  Only a local session,
+    whose executor shares the machine's disk, may leave it unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so that a lost
+    executor costs a re-read and not a recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

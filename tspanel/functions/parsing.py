@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ def parse_number(raw: Column) -> Column:
     finite decimal number (null, empty text, 'n/a', 'NaN', free-text notes)
     becomes null.  Never raises, whatever the text."""
     text = F.translate(raw.cast("string"), ",", "")
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
+
+
+def wall_clock(moment: datetime) -> Column:
+    """``moment`` as a literal that no session time zone can shift."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
 def parse_partial_time(text: str) -> Column:

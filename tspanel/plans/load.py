@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tspanel.functions.parsing import wall_clock
 from tspanel.functions.calendar import (
     calendar_parts,
     hour_minute,
@@ -64,7 +65,7 @@ def zone_hour_means(df: DataFrame) -> DataFrame:
 
 def study_window(df: DataFrame) -> DataFrame:
     """Rows with ``STUDY_START <= ds < STUDY_END``."""
-    return df.where((F.col("ds") >= F.lit(STUDY_START)) & (F.col("ds") < F.lit(STUDY_END)))
+    return df.where((F.col("ds") >= wall_clock(STUDY_START)) & (F.col("ds") < wall_clock(STUDY_END)))
 
 
 # ---------------------------------------------------------------- ingest

@@ -35,16 +35,15 @@ def spread(df: DataFrame) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count`` (all stored rows).
 
-    Each count is a metadata-only aggregate over its own scan; the union is
-    one job with one task per file split."""
+    Each table is counted by itself, so an empty one has a row too."""
     parts = [
-        read_table(spark, data_dir, n).select(F.lit(n).alias("table_name"), F.lit(1).alias("_one"))
+        read_table(spark, data_dir, n).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n in names
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.count("_one").alias("row_count"))
+    return out
 
 
 def shared_scratch_dir(spark: SparkSession, purpose: str) -> str:

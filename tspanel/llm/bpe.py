@@ -51,18 +51,16 @@ class Vocabulary:
         for token, rank in self.ranks.items():
             if len(token) == 2:
                 self.of_bytes[token[0], token[1]] = rank
-        self.merged: dict[tuple[int, int], int] = {}
+        # Rank that two neighbours merge into, by left << 32 | right.
+        self.merges: dict[int, int] = {}
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.merges[left << 32 | right] = rank
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
 
-    def merge_of(self, left: int, right: int) -> int:
-        """Rank of the token that two neighbours merge into, or -1."""
-        pair = (left, right)
-        rank = self.merged.get(pair)
-        if rank is None:
-            rank = self.merged[pair] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-        return rank
-
     def replay(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of every word (none may be empty)."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -86,7 +84,7 @@ class Vocabulary:
         before = list(range(-1, len(symbol) - 1))
         queue = list(index)
         heapify(queue)
-        merge_of = self.merge_of
+        merge_of = self.merges.get
         while queue:
             rank = heappop(queue)
             places = index.pop(rank, None)
@@ -99,7 +97,7 @@ class Vocabulary:
                     waiting.append(i)
                     continue
                 j = after[i]
-                if symbol[i] < 0 or symbol[j] < 0 or merge_of(symbol[i], symbol[j]) != rank:
+                if symbol[i] < 0 or symbol[j] < 0 or merge_of(symbol[i] << 32 | symbol[j]) != rank:
                     continue
                 symbol[i], symbol[j] = rank, GONE
                 k = after[j]
@@ -107,12 +105,12 @@ class Vocabulary:
                 before[k] = i
                 lower = False
                 h = before[i]
-                if h >= 0 and symbol[h] >= 0 and (new := merge_of(symbol[h], rank)) >= 0:
+                if h >= 0 and symbol[h] >= 0 and (new := merge_of(symbol[h] << 32 | rank)) is not None:
                     if new not in index:
                         heappush(queue, new)
                     index[new].append(h)
                     lower = new < rank
-                if symbol[k] >= 0 and (new := merge_of(rank, symbol[k])) >= 0:
+                if symbol[k] >= 0 and (new := merge_of(rank << 32 | symbol[k])) is not None:
                     if new not in index:
                         heappush(queue, new)
                     index[new].append(i)

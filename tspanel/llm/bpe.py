@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SLICE_CHARS = 4_000_000
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Tokens that are decoded at once.
+DECODED_TOKENS = 100_000
 
 END, GONE = -1, -2
 
@@ -46,6 +48,9 @@ class Vocabulary:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.all_bytes = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
+        self.lengths = np.fromiter(map(len, self.tokens), dtype=np.int64, count=len(self.tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.of_bytes = np.full((256, 256), -1, dtype=np.int64)
         for token, rank in self.ranks.items():
@@ -139,6 +144,16 @@ class Vocabulary:
             self.known.update(zip(new, (ids.tobytes() for ids in found), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """Bytes that ``ids`` stand for."""
+        parts = []
+        for first in range(0, len(ids), DECODED_TOKENS):
+            some = ids[first : first + DECODED_TOKENS]
+            lengths = self.lengths[some]
+            shift = np.repeat(self.starts[some] + lengths - np.cumsum(lengths), lengths)
+            parts.append(self.all_bytes[shift + np.arange(len(shift))].tobytes())
+        return b"".join(parts)
+
 
 @lru_cache(maxsize=2)
 def vocabulary(rank_lines: bytes) -> Vocabulary:
@@ -174,7 +189,8 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids")
         ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
-    return df.withColumn(ids, encoded(F.col(text)))
+    # Marked so that Spark doesn't encode again for every use of the ids.
+    return df.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -184,8 +200,8 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "dec
 
     @F.arrow_udf("binary")
     def bytes_of(arrays: pa.Array) -> pa.Array:
-        token = vocabulary(lines.value).tokens.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_pylist() if x.is_valid else ())) for x in arrays], pa.binary())
+        decoded = vocabulary(lines.value).decode
+        return pa.array([decoded(x.values.to_numpy()) if x.is_valid else b"" for x in arrays], pa.binary())
 
     return df.withColumn(decoded, bytes_of(F.col(ids)))
 

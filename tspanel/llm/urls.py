@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from tspanel.llm.storage import read
 
 #: One of these is enough to reject an address.
-STRICT = ("spam-farm", "cheap-pills", "casino", "porn", "xxx", "viagra", "escort", "payday-loan", "warez")
+STRICT = ("casino", "porn", "porno", "xxx", "viagra", "cialis", "escort", "payday-loan", "warez", "sportsbook", "keygen", "camgirl")
+#: Advertising and tracking.  They count only before an address's query, which often tells what advertisement led to a page.
+ADVERTS = ("ad", "adserver", "adserving", "advert", "advertising", "affiliate", "banner", "beacon", "click", "pixel", "popunder", "popup", "promo", "sponsor", "sponsored", "telemetry", "track", "tracker", "tracking")
 #: So many different ones of these are needed.
-SOFT = ("adult", "bet", "bonus", "cheap", "crack", "dating", "farm", "free", "loan", "nude", "pills", "poker", "replica", "sex", "spam", "torrent", "win")
+SOFT = (
+    *("bet", "betting", "bingo", "blackjack", "bonus", "gambling", "jackpot", "lottery", "poker", "roulette", "slot", "spin", "wager", "win", "winner"),
+    *("adult", "babe", "cam", "dating", "erotic", "fetish", "hookup", "milf", "nude", "sex", "sexy"),
+    *("cheap", "free", "pharmacy", "pill", "replica", "steroid", "weightloss"),
+    *("cash", "earn", "forex", "loan", "payday"),
+    *("crack", "cracked", "farm", "spam", "torrent"),
+    *ADVERTS,
+)
 SOFT_LIMIT = 2
 
 #: Verdict, host and path of each rule.
@@ -24,19 +33,26 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 
 @lru_cache(maxsize=4)
 def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
+    """Finds every term and its plural.  The plural of a strict term is soft:
+    it names a subject more often than a site."""
     automaton = ahocorasick.Automaton()
+    for term in (*strict, *soft):
+        plural = f"{term[:-1]}ies" if term.endswith("y") else f"{term}es" if term.endswith(("s", "x")) else f"{term}s"
+        automaton.add_word(plural, (plural, term, False))
     for term in (*soft, *strict):
-        automaton.add_word(term, (term, term in strict))
+        automaton.add_word(term, (term, term, term in strict))
     automaton.make_automaton()
     return automaton
 
 
 def terms_in(url: str | None, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[set[str], set[str]]:
-    """Strict and soft terms in ``url`` that no letter or digit adjoins."""
+    """Strict and soft terms in ``url``, in the singular, that no letter or
+    digit adjoins."""
     url, found = (url or "").lower(), (set(), set())
-    for end, (term, is_strict) in _automaton(strict, soft).iter(url):
-        around = url[end - len(term) : end - len(term) + 1] if end >= len(term) else ""
-        if not around.isalnum() and not url[end + 1 : end + 2].isalnum():
+    query = url.find("?") if "?" in url else len(url)
+    for end, (form, term, is_strict) in _automaton(strict, soft).iter(url):
+        around = url[end - len(form) : end - len(form) + 1] if end >= len(form) else ""
+        if not around.isalnum() and not url[end + 1 : end + 2].isalnum() and (end < query or term not in ADVERTS):
             found[0 if is_strict else 1].add(term)
     return found
 

@@ -24,3 +24,20 @@ def test_no_two_values_collide(spark):
     df = spark.createDataFrame([(v,) for v in values], "text string")
     new = {r.text for r in surrogates.pseudonymised(df, "k").collect()}
     assert len(new) == len(values)
+
+
+def test_a_phone_ends_where_the_next_number_begins(spark):
+    # All personal data here is made up for the test.
+    phones = ["+1 (826) 555-4081", "+49 30 5550 4081", "+33 1 55 50 40 81"]
+    others = ["190.137.223.204", "4785 3805 9239 1139", "+1 (310) 555-4510", "ann@mail.example.com"]
+    texts = [*phones, *(f"{p} {o}" for p in phones for o in others), *(f"{o} {p}" for p in phones for o in others), "+1 (826) 555-4081 25 pears"]
+    df = spark.createDataFrame([(t,) for t in texts], "old string")
+    rows = {r.old: r for r in surrogates.pseudonymised(df, "k", text="old", out="new", entities="found").collect()}
+    alone = {p: rows[p].new for p in phones}
+    kinds = dict(zip(others, ["ip", "card", "phone", "email"]))
+    for p in phones:
+        for o in others:
+            assert [e.kind for e in rows[f"{p} {o}"].found] == ["phone", kinds[o]]
+            assert [e.kind for e in rows[f"{o} {p}"].found] == [kinds[o], "phone"]
+            assert rows[f"{p} {o}"].found[0].surrogate == rows[f"{o} {p}"].found[1].surrogate == alone[p]
+    assert rows["+1 (826) 555-4081 25 pears"].new == f"{alone[phones[0]]} 25 pears"

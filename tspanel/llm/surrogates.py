@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from tspanel.llm.pieces import joined, literal, taken_apart
 from tspanel.llm.storage import read
 
+#: A group of digits that begins an IP address, a card, or a decimal, date or time does not go on with a phone.
+_OTHER_NUMBER = r"(?![ \-]?(?:\d{1,3}(?:\.\d{1,3}){3}|\d{1,2}[.,:]\d|(?:(?:\d{4}[ \-]?){4})+(?!\d|[ \-]\d{4}(?!\d))))"
+#: National digits of a phone by country code, where they are always as many.
+_FIXED_LENGTHS = {10: "1|7|44|52|57|86|90|91", 9: "27|31|32|33|34|41|48|61|351|380", 8: "45|47|65"}
+_FIXED_PHONES = "|".join(rf"(?:{codes})(?:[ \-]?\(?\d\)?){{{n}}}(?!\d)" for n, codes in _FIXED_LENGTHS.items())
 #: What is found, by type; an earlier type wins where two begin together.
 PATTERNS = {
     "email": r"(?<![\w.+\-])[\w.+\-]{1,64}+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ \-]?\(?\d{2,4}\)?(?:[ \-]?\d{2,4}){2,4}(?!\w)",
+    "phone": rf"(?<![\w+])\+(?:{_FIXED_PHONES}|\d{{1,3}}[ \-]?\(?\d{{2,4}}\)?(?:{_OTHER_NUMBER}[ \-]?\d{{2,4}}){{2,4}})(?!\w)",
     "card": r"(?<!\w)(?:\d{4}[ \-]?){3}\d{4}(?!\w)",
     "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Sra?|Madame|Monsieur|Mme|господин|госпожа)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }

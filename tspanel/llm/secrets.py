@@ -2,7 +2,8 @@
 
 Every long run of key-like characters is a candidate.  A forest judges it by
 its length, its changes between kinds of characters, the share of it that
-dictionary words cover, path separators and the words next to it.  The fitted
+dictionary words cover, path separators, an issuer's format and the words next
+to it.  The fitted
 trees become one SQL expression over a document's array of candidates, so
 scoring needs no shuffle, join or Python.
 """
@@ -33,6 +34,12 @@ HARMLESS_WORDS = "commit|sha1|sha256|md5|checksum|digest|hash|uuid|guid|revision
 DICTIONARY = "access|account|admin|client|code|config|data|default|demo|example|file|image|index|info|key|local|main|name|number|page|path|public|sample|server|service|source|static|system|test|time|user|value|version|www"
 #: Beginnings of keys that issuers give out.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_|xox[abprs]-|glpat-|AIza[0-9A-Za-z_\-]{35})"
+#: What stands before a value that is assigned to a credential's name, quoted or not, or sent as a bearer token.
+ASSIGNED = rf"(?i)(?:(?:{CREDENTIAL_WORDS})[\"']?\s*(?:=>|:=|[=:])\s*[\"']?|\bbearer\s+)$"
+#: Values that stand for a credential or describe it: types, empty values, variables and calls.
+PLACEHOLDER = r"(?i)^(?:null|none|nil|undefined|true|false|str|string|int|bool|bytes|text|any|object|required|optional|changeme|x+|\*+|<.*|\$[{(].*|\{\{.*|%[sd(].*|your[ _-].*|[a-z_]+(?:\.[a-z_]+)*\(.*|[a-z_]+(?:\.[a-z_]+)+)$"
+#: Numbers, and paths or names made of words and short numbers.
+PLAIN = r"^(?:[0-9+/_\-]+|/?(?:[A-Za-z]{1,15}|[0-9]{1,4})(?:[/_\-]+(?:[A-Za-z]{1,15}|[0-9]{1,4}))+/?)$"
 
 #: SQL of every feature of a candidate ``c`` (before, value, after).
 FEATURES = (
@@ -43,7 +50,13 @@ FEATURES = (
     "double(c.before rlike {credential})",
     "double(c.before rlike {harmless})",
     "length(regexp_replace(c.value, '[^0-9]', '')) / double(length(c.value))",
+    "double(c.value rlike {issued})",
+    "double(c.before rlike {assigned})",
+    "double(c.value rlike {placeholder})",
+    "double(c.value rlike {plain})",
 )
+#: Position of the issuer's format among them.
+ISSUED_AT = 7
 
 
 def _features() -> str:
@@ -52,6 +65,10 @@ def _features() -> str:
         "dictionary": literal(DICTIONARY),
         "credential": literal(rf"(?i)({CREDENTIAL_WORDS})\W{{0,6}}$"),
         "harmless": literal(rf"(?i)({HARMLESS_WORDS})\W{{0,6}}$"),
+        "issued": literal(ISSUED),
+        "assigned": literal(ASSIGNED),
+        "placeholder": literal(PLACEHOLDER),
+        "plain": literal(PLAIN),
     }
     return f"array({', '.join(f.format(**words) for f in FEATURES)})"
 
@@ -66,15 +83,22 @@ def with_candidates(df: DataFrame, text: str, found: str, gaps: str) -> DataFram
 
 def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Findings (before, value, after, is_secret) labelled by rules of high
-    precision: keys in an issuer's format, and quoted values assigned to a
-    credential's name, are secrets; other candidates are not.
+    precision.  Keys in an issuer's format, and values assigned to a
+    credential's name or sent as a bearer token, are secrets.  Placeholders,
+    plain numbers, paths, and values named as harmless are not.  The label of
+    any other candidate is null.
 
     Each finding comes a second time without its neighbours, so that the
-    forest also learns to judge a value by itself."""
+    forest also learns to judge a value by itself, unless only the neighbours
+    tell that it is harmless."""
     rows = with_candidates(docs.select(F.col(text).alias("text")), "text", "found", "gaps").select(F.explode("found").alias("c")).select("c.*").distinct()
-    assigned = F.col("before").rlike(rf"(?i)({CREDENTIAL_WORDS})\s*[=:]\s*[\"']$")
-    marked = rows.withColumn("is_secret", (assigned | F.col("value").rlike(ISSUED)).cast("int"))
-    alone = marked.select(F.lit("").alias("before"), "value", F.lit("").alias("after"), "is_secret").distinct()
+    value, before = F.col("value"), F.col("before")
+    by_value = F.when(value.rlike(ISSUED), 1).when(value.rlike(PLACEHOLDER), 0)
+    named = before.rlike(rf"(?i)({HARMLESS_WORDS})\W{{0,6}}$")
+    label = F.coalesce(by_value, F.when(before.rlike(ASSIGNED), 1).when(value.rlike(PLAIN) | named, 0))
+    marked = rows.withColumn("is_secret", label)
+    telling = (F.col("is_secret") == 1) | value.rlike(PLACEHOLDER) | value.rlike(PLAIN)
+    alone = marked.where(telling).select(F.lit("").alias("before"), "value", F.lit("").alias("after"), "is_secret").distinct()
     return marked.unionByName(alone)
 
 
@@ -91,7 +115,7 @@ def _as_sql(lines: list[str]) -> str:
 
 def fit(findings: DataFrame, max_rows: int = MAX_FIT_ROWS, trees: int = 15, depth: int = 5) -> str:
     """SQL for the share of trees that call a finding with features ``f`` a
-    secret, fitted on at most ``max_rows`` of the labelled ``findings`` of
+    secret (1 for an issuer's format, however rare it is), fitted on at most ``max_rows`` of the labelled ``findings`` of
     each class, chosen by hash.  With findings of one class only, or none,
     the answer is that class, or 0."""
     known = findings.where("is_secret is not null and value is not null").fillna("", ["before", "after"])
@@ -107,7 +131,7 @@ def fit(findings: DataFrame, max_rows: int = MAX_FIT_ROWS, trees: int = 15, dept
     finally:
         rows.unpersist()
     trees_sql = [_as_sql(tree.toDebugString.strip().splitlines()[1:]) for tree in model.trees]
-    return f"({' + '.join(trees_sql)}) / {len(trees_sql)}"
+    return f"if(f[{ISSUED_AT}] > 0, 1D, ({' + '.join(trees_sql)}) / {len(trees_sql)})"
 
 
 def scan(docs: DataFrame, forest: str, text: str = "text", out: str = "findings", masked: str | None = None, threshold: float = 0.5) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding credentials in text, with a random forest that removes false positives.
 
-Every long run of key-like characters is a candidate.  A forest judges it by
+Every long run of key-like characters is a candidate, and so is whatever is
+assigned to a credential's name or sent as a bearer token.  A forest judges it by
 its length, its changes between kinds of characters, the share of it that
 dictionary words cover, path separators, an issuer's format and the words next
 to it.  The fitted
@@ -18,22 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tspanel.llm.pieces import joined, literal, taken_apart
-from tspanel.llm.storage import read
+from tspanel.llm.storage import checkpointed, read
 
-#: A run of 16 or more key-like characters that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+={0,2}"
 #: Text that replaces a credential.
 MASK = "[SECRET]"
 #: Labelled findings that the forest is fitted on, at most.
 MAX_FIT_ROWS = 20_000
 
 #: Words that name a credential, and words that name harmless identifiers.
-CREDENTIAL_WORDS = "token|secret|password|passwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
+CREDENTIAL_WORDS = "token|secret|password|passwd|passphrase|passwort|contraseña|pwd|api[_-]?key|access[_-]?key|private[_-]?key|secret[_-]?key|credentials?|bearer|auth"
 HARMLESS_WORDS = "commit|sha1|sha256|md5|checksum|digest|hash|uuid|guid|revision|order|card|phone|page|version"
 #: Words that people put into identifiers and paths.
 DICTIONARY = "access|account|admin|client|code|config|data|default|demo|example|file|image|index|info|key|local|main|name|number|page|path|public|sample|server|service|source|static|system|test|time|user|value|version|www"
 #: Beginnings of keys that issuers give out.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_|xox[abprs]-|glpat-|AIza[0-9A-Za-z_\-]{35})"
+#: A run of 16 or more key-like characters that holds a digit or begins as an issuer's key.
+KEY_LIKE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9]|AKIA|gh[pousr]_|sk_live_|xox[abprs]-|glpat-|AIza)[A-Za-z0-9+/_\-]{16,}+={0,2}"
+#: A position after an assignment to a credential's name.  The short look back at the sign comes first, as the long one is slow.
+_AFTER_NAME = rf"(?<=[=:>]\s{{0,2}}{{quote}})(?<=(?i:{CREDENTIAL_WORDS})[\"']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,2}}{{quote}})"
+#: Values of any length and characters: in double or single quotes, unquoted up to white space or the next parameter, and after "Bearer".
+CANDIDATE = "|".join((
+    _AFTER_NAME.replace("{quote}", '"') + r'(?:[^"\\\r\n]++|\\.)++(?=")',
+    _AFTER_NAME.replace("{quote}", "'") + r"(?:[^'\\\r\n]++|\\.)++(?=')",
+    _AFTER_NAME.replace("{quote}", "") + r"""(?!(?i:bearer|basic)\s)[^\s"'&=:>][^\s"'&]*(?:&(?!\w+=)[^\s"'&]*)*(?<![.,;:)\]}])""",
+    r"(?<=[rR]\s)(?<=(?i:\bbearer)\s)[A-Za-z0-9._~+/\-]{8,}+={0,2}",
+    KEY_LIKE,
+))
 #: What stands before a value that is assigned to a credential's name, quoted or not, or sent as a bearer token.
 ASSIGNED = rf"(?i)(?:(?:{CREDENTIAL_WORDS})[\"']?\s*(?:=>|:=|[=:])\s*[\"']?|\bbearer\s+)$"
 #: Values that stand for a credential or describe it: types, empty values, variables and calls.
@@ -91,7 +102,8 @@ def labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
     Each finding comes a second time without its neighbours, so that the
     forest also learns to judge a value by itself, unless only the neighbours
     tell that it is harmless."""
-    rows = with_candidates(docs.select(F.col(text).alias("text")), "text", "found", "gaps").select(F.explode("found").alias("c")).select("c.*").distinct()
+    # Stored, as the texts would else be searched again for each label and copy.
+    rows = checkpointed(with_candidates(docs.select(F.col(text).alias("text")), "text", "found", "gaps").select(F.explode("found").alias("c")).select("c.*").distinct())
     value, before = F.col("value"), F.col("before")
     by_value = F.when(value.rlike(ISSUED), 1).when(value.rlike(PLACEHOLDER), 0)
     named = before.rlike(rf"(?i)({HARMLESS_WORDS})\W{{0,6}}$")
@@ -126,7 +138,7 @@ def fit(findings: DataFrame, max_rows: int = MAX_FIT_ROWS, trees: int = 15, dept
     try:
         classes = [r.label for r in rows.select("label").distinct().collect()]
         if len(classes) < 2:
-            return f"{(classes or [0.0])[0]}D"
+            return f"if(f[{ISSUED_AT}] > 0, 1D, {(classes or [0.0])[0]}D)"
         model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="sqrt").fit(rows)
     finally:
         rows.unpersist()

@@ -41,3 +41,20 @@ def test_a_phone_ends_where_the_next_number_begins(spark):
             assert [e.kind for e in rows[f"{o} {p}"].found] == [kinds[o], "phone"]
             assert rows[f"{p} {o}"].found[0].surrogate == rows[f"{o} {p}"].found[1].surrogate == alone[p]
     assert rows["+1 (826) 555-4081 25 pears"].new == f"{alone[phones[0]]} 25 pears"
+
+
+def test_national_phones_and_later_mentions_of_a_name(spark):
+    # All personal data here is made up for the test.
+    phones = ["(310) 555-4510", "310-555-4510", "0171 1234567", "030/1234567", "01 55 50 40 81", "612 55 40 81"]
+    plain = ["on 2024-01-02 at 10:30", "1 000 000 or 3.14159", "Anna and Nowak"]
+    named = ["Frau Anna Nowak came. Anna Nowak left; Nowak's hat", "Frau Nowak", "Herr Dr. Karl Nowak-Weber"]
+    df = spark.createDataFrame([(t,) for t in [*(f"call {p}, now" for p in phones), *plain, *named]], "old string")
+    rows = {r.old: r for r in surrogates.pseudonymised(df, "k", text="old", out="new", entities="found").collect()}
+    for p in phones:
+        row = rows[f"call {p}, now"]
+        assert [e.kind for e in row.found] == ["phone"] and p not in row.new
+        assert re.sub(r"\d", "9", row.new) == re.sub(r"\d", "9", row.old)
+    assert [rows[t].new for t in plain] == plain
+    first, last = re.fullmatch(r"Frau (\w+) (\w+) came\. \1 \2 left; \2's hat", rows[named[0]].new).groups()
+    assert (first, last) != ("Anna", "Nowak") and rows["Frau Nowak"].new == f"Frau {last}"
+    assert re.fullmatch(rf"Herr Dr\. \w+ {last}-\w+", rows[named[2]].new)

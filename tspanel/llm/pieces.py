@@ -12,12 +12,14 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def taken_apart(df: DataFrame, text: str, pattern: str, values: str, gaps: str) -> DataFrame:
+def taken_apart(df: DataFrame, text: str, pattern: str | Column, values: str, gaps: str) -> DataFrame:
     """``df`` with the matches of ``pattern`` in the array ``values`` and the
     texts around them in ``gaps``, which has one element more.  Null text is
-    one empty gap.  Matches may not be empty."""
+    one empty gap.  Matches may not be empty.  A column as ``pattern`` gives
+    each row its own."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     whole = F.coalesce(F.col(text), F.lit(""))
-    return df.withColumns({values: F.regexp_extract_all(whole, F.lit(pattern), 0), gaps: F.split(whole, pattern, -1)})
+    return df.withColumns({values: F.regexp_extract_all(whole, pattern, 0), gaps: F.split(whole, pattern, -1)})
 
 
 def joined(gaps: Column, values: Column) -> Column:

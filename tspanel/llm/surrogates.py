@@ -5,12 +5,13 @@ vowels, consonants to consonants, in the same script and case.  How far a
 character moves depends on the secret key and on all characters before it; a
 second pass runs from the other end.  Each pass can be undone with the key, so
 two values never collide and the same value is the same everywhere in the
-corpus, without a shared table of replacements.
+corpus, without a shared table of replacements.  Names move part by part, and
+the parts of a name that follows a title are replaced all over its document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tspanel.llm.pieces import joined, literal, taken_apart
@@ -20,14 +21,25 @@ from tspanel.llm.storage import read
 _OTHER_NUMBER = r"(?![ \-]?(?:\d{1,3}(?:\.\d{1,3}){3}|\d{1,2}[.,:]\d|(?:(?:\d{4}[ \-]?){4})+(?!\d|[ \-]\d{4}(?!\d))))"
 #: National digits of a phone by country code, where they are always as many.
 _FIXED_LENGTHS = {10: "1|7|44|52|57|86|90|91", 9: "27|31|32|33|34|41|48|61|351|380", 8: "45|47|65"}
-_FIXED_PHONES = "|".join(rf"(?:{codes})(?:[ \-]?\(?\d\)?){{{n}}}(?!\d)" for n, codes in _FIXED_LENGTHS.items())
+_FIXED_PHONES = "|".join(rf"(?:{codes})(?:[ \-]?\(?\d\)?){{{n}}}(?!\d)" for n, codes in _FIXED_LENGTHS.items())#: Phones without a country code: North American, French, Spanish, Russian, and others that begin with 0.
+_NATIONAL_PHONES = "|".join((
+    r"(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .\-])[2-9]\d{2}[ .\-]\d{4}",
+    r"0[1-9](?:[ .\-]\d{2}){4}",
+    r"[6-9]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}",
+    r"8[ \-]?\(?\d{3}\)?[ \-]?\d{3}[ \-]\d{2}[ \-]\d{2}",
+    rf"\(?0[1-9]\d{{1,4}}\)?(?: ?[/\-] ?| )\d{{2,4}}(?:{_OTHER_NUMBER}[ \-]?\d{{2,4}}){{1,3}}",
+))
+#: Titles before a name, and one part of a name.
+_TITLES = r"(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Señora?|Sra?|Madame|Monsieur|Mme|господин|госпожа)\.? )+"
+_NAME_PART = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
+
 #: What is found, by type; an earlier type wins where two begin together.
 PATTERNS = {
     "email": r"(?<![\w.+\-])[\w.+\-]{1,64}+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "phone": rf"(?<![\w+])\+(?:{_FIXED_PHONES}|\d{{1,3}}[ \-]?\(?\d{{2,4}}\)?(?:{_OTHER_NUMBER}[ \-]?\d{{2,4}}){{2,4}})(?!\w)",
+    "phone": rf"(?<![\w+])\+(?:{_FIXED_PHONES}|\d{{1,3}}[ \-]?\(?\d{{2,4}}\)?(?:{_OTHER_NUMBER}[ \-]?\d{{2,4}}){{2,4}})(?!\w)|(?<![\w.,+/\-])(?:{_NATIONAL_PHONES})(?![\w]|[.\-]\d)",
     "card": r"(?<!\w)(?:\d{4}[ \-]?){3}\d{4}(?!\w)",
-    "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señora?|Sra?|Madame|Monsieur|Mme|господин|госпожа)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+    "name": rf"(?<!\p{{L}}){_TITLES}{_NAME_PART}(?: {_NAME_PART}){{0,2}}",
 }
 #: Characters that replace one another.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóú", "äöü", "àèù", "âêîôû", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
@@ -35,7 +47,7 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
 
 def _type_of(value: str) -> str:
     cases = " ".join(f"WHEN {value} rlike {literal('^(?:' + p + ')$')} THEN '{kind}'" for kind, p in PATTERNS.items())
-    return f"CASE {cases} END"
+    return f"CASE {cases} ELSE 'name' END"  # a later mention, without its title
 
 
 def _moved(value: str, key: str) -> str:
@@ -48,15 +60,34 @@ def _moved(value: str, key: str) -> str:
 def _surrogate(key: str) -> str:
     """SQL of the surrogate of ``e``, a struct (value, kind).
 
-    Kept as they are: an address's last domain label, a phone's country code,
-    a card's first digit (its network), and a name's title and last letter,
-    which carry its gender.  An IP address moves number by number."""
-    kept_start = r"CASE e.kind WHEN 'phone' THEN regexp_extract(e.value, '^\\+\\d{1,3}(?=[ (-])', 0) WHEN 'card' THEN left(e.value, 1) WHEN 'name' THEN regexp_extract(e.value, '^\\S+ ', 0) ELSE '' END"
-    kept_end = r"CASE e.kind WHEN 'email' THEN regexp_extract(e.value, '\\.[^.]+$', 0) WHEN 'name' THEN right(e.value, 1) ELSE '' END"
+    Kept as they are: an address's last domain label, a phone's country code
+    or leading 0, a card's first digit (its network), a name's titles, and the
+    last letter of each of its parts, which carries its gender.  An IP address
+    moves number by number."""
+
+    def twice(value: str) -> str:
+        return f"reverse({_moved(f'reverse({_moved(value, key + chr(49))})', key + chr(50))})"
+
+    kept_start = r"CASE e.kind WHEN 'phone' THEN regexp_extract(e.value, '^(?:\\+\\d{1,3}(?=[ (-])|\\(?0)', 0) WHEN 'card' THEN left(e.value, 1) ELSE '' END"
+    kept_end = r"CASE e.kind WHEN 'email' THEN regexp_extract(e.value, '\\.[^.]+$', 0) ELSE '' END"
     middle = f"substr(e.value, length({kept_start}) + 1, length(e.value) - length({kept_start}) - length({kept_end}))"
-    twice = f"reverse({_moved(f'reverse({_moved(middle, key + chr(49))})', key + chr(50))})"
     octet = f"(int(o) + bigint(conv(substr(sha2(concat({literal(key)}, array_join(slice(split(e.value, '[.]'), 1, n), '.')), 256), 1, 8), 16, 10))) % 256"
-    return f"if(e.kind = 'ip', array_join(transform(split(e.value, '[.]'), (o, n) -> string({octet})), '.'), concat({kept_start}, {twice}, {kept_end}))"
+    titles = f"regexp_extract(e.value, {literal('^' + _TITLES)}, 0)"
+    parts = f"split(substr(e.value, length({titles}) + 1), '(?<=[ -])|(?=[ -])')"
+    name = f"concat({titles}, array_join(transform({parts}, p -> concat({twice('left(p, length(p) - 1)')}, right(p, 1))), ''))"
+    ip = f"array_join(transform(split(e.value, '[.]'), (o, n) -> string({octet})), '.')"
+    return f"CASE e.kind WHEN 'ip' THEN {ip} WHEN 'name' THEN {name} ELSE concat({kept_start}, {twice(middle)}, {kept_end}) END"
+
+
+def _pattern(text: str) -> Column:
+    """What to replace in ``text``: all of ``PATTERNS``, and the parts of the
+    names that follow a title in it."""
+    always = "|".join(f"(?:{p})" for p in PATTERNS.values())
+    names = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERNS["name"]), 0)
+    parts = F.flatten(F.transform(names, lambda n: F.split(F.regexp_replace(n, f"^{_TITLES}", ""), "[ -]")))
+    known = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(parts), "|"), F.lit(")"))
+    mentions = F.concat(F.lit(f"{always}|(?<!\\p{{L}})"), known, F.lit("(?:[ -]"), known, F.lit(")*(?!\\p{L})"))
+    return F.when(known == "(?:)", always).otherwise(mentions)
 
 
 def pseudonymised(docs: DataFrame, key: str, text: str = "text", out: str = "text", entities: str | None = None) -> DataFrame:
@@ -64,7 +95,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text", out: str = "tex
 
     ``entities`` names a column for an array of (kind, surrogate) in order of
     appearance.  Null stays null; texts without personal data are unchanged."""
-    rows = taken_apart(docs, text, "|".join(f"(?:{p})" for p in PATTERNS.values()), "_values", "_gaps")
+    rows = taken_apart(docs.withColumn("_pattern", _pattern(text)), text, F.col("_pattern"), "_values", "_gaps").drop("_pattern")
     kinds = F.expr(f"transform(_values, v -> struct(v AS value, {_type_of('v')} AS kind))")
     rows = rows.withColumn("_values", kinds)
     rows = rows.withColumn("_new", F.expr(f"transform(_values, e -> struct(e.kind AS kind, {_surrogate(key)} AS surrogate))"))

@@ -29,9 +29,9 @@ from tspanel.llm.storage import read
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text whose words are merged together.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 400_000
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Tokens that are decoded at once.
 DECODED_TOKENS = 100_000
 
@@ -173,6 +173,22 @@ def _slices(texts: pa.Array):
         yield part
 
 
+def _encoded(texts: pa.Array, words: Vocabulary) -> pa.Array:
+    """Token ids of every text."""
+    lengths, parts = [0], []
+    for part in _slices(texts):
+        found = words.encode(part)
+        lengths += [len(ids) // 4 for ids in found]
+        parts.append(pa.py_buffer(b"".join(found)))
+    ids = pa.concat_arrays([pa.Array.from_buffers(pa.int32(), len(part) // 4, [None, part]) for part in parts] or [pa.array([], pa.int32())])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), ids)
+
+
+def _decoded(arrays: pa.Array, words: Vocabulary) -> pa.Array:
+    """Bytes that every array of ids stands for."""
+    return pa.array([words.decode(x.values.to_numpy()) if x.is_valid else b"" for x in arrays], pa.binary())
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with the token ids of column ``text`` in the array column ``ids``.
 
@@ -184,10 +200,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids")
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        words = vocabulary(lines.value)
-        found = [ids for part in _slices(texts) for ids in words.encode(part)]
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+        return _encoded(texts, vocabulary(lines.value))
 
     # Marked so that Spark doesn't encode again for every use of the ids.
     return df.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
@@ -200,12 +213,27 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "dec
 
     @F.arrow_udf("binary")
     def bytes_of(arrays: pa.Array) -> pa.Array:
-        decoded = vocabulary(lines.value).decode
-        return pa.array([decoded(x.values.to_numpy()) if x.is_valid else b"" for x in arrays], pa.binary())
+        return _decoded(arrays, vocabulary(lines.value))
 
     return df.withColumn(decoded, bytes_of(F.col(ids)))
 
 
+def round_trip(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``df`` with the token ids of column ``text`` and the bytes they decode
+    to, as :func:`encode` and :func:`decode` give them one after the other, but
+    in one pass through Python with one vocabulary in memory."""
+    lines = df.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        words = vocabulary(lines.value)
+        found = _encoded(texts, words)
+        return pa.StructArray.from_arrays([found, _decoded(found, words)], names=["ids", "decoded"])
+
+    found = df.withColumn("_both", both.asNondeterministic()(F.col(text)))
+    return found.withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both")
+
+
 def default_ranks() -> str:
     """The multilingual rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -216,9 +244,7 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     document: equal digests show that two tokenisations agree without
     comparing texts."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    ranks_path = ranks_path or default_ranks()
-    both = decode(encode(documents, ranks_path), ranks_path)
-    return both.select(
+    return round_trip(documents, ranks_path or default_ranks()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -34,8 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = bpe.default_ranks()
-    both = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
+    both = bpe.round_trip(docs.select("doc_id", "text"), bpe.default_ranks())
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("exact"))
 

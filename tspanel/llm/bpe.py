@@ -29,9 +29,9 @@ from tspanel.llm.storage import read
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text whose words are merged together.
-SLICE_CHARS = 400_000
+SLICE_CHARS = 1_200_000
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 #: Tokens that are decoded at once.
 DECODED_TOKENS = 100_000
 

@@ -8,11 +8,12 @@ agree in a coordinate about as often as their sets overlap, and the coordinates
 are as well concentrated as independent ones.  Sets that agree in a whole band
 of coordinates are candidates, and candidates are confirmed on the full sets.
 
-A group of thousands of near copies is not compared pair by pair.  First every
-set is compared with one leader, the set of its bands with the smallest share
-of shingles that no other set has.  Only sets that are still in different
-groups are then compared among themselves, unless the shingles that they share
-with nobody already keep them apart.
+The texts of a group of thousands of near copies are not compared pair by pair.
+First every set is compared with one leader, the set of its bands with the
+smallest share of shingles that no other set has.  Sets that are still in
+different groups are then compared among themselves, but only if they could be
+similar: how much of their leader both have, and how many other shingles they
+could share at all, bounds what two sets have in common.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BANDS, ROWS = 32, 6
 SHINGLE = 3
 #: Least similarity of linked documents, in percent.
 PERCENT = 85
+#: Most sets whose places are sent to every task to fetch their texts (about 32 MB).
+SENT_PLACES = 400_000
 
 MIX_A, MIX_B, STEP = (np.uint64(x) for x in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9E3779B97F4A7C15))
 
@@ -116,7 +119,7 @@ def _sketched(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFram
         return pa.StructArray.from_arrays(columns, names=["node", "n_shingles", "bands"])
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return own.select("doc_id", F.md5("text").alias("text_key"), sketches.asNondeterministic()("text").alias("_s")).select("doc_id", "text_key", "_s.*")
+    return own.select("doc_id", F.xxhash64("text").alias("text_key"), sketches.asNondeterministic()("text").alias("_s")).select("doc_id", "text_key", "_s.*")
 
 
 def _novelty(texts: DataFrame, shingle: int) -> DataFrame:
@@ -132,6 +135,34 @@ def _novelty(texts: DataFrame, shingle: int) -> DataFrame:
     return once.groupBy("node").agg(F.count("*").alias("novel"))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of nodes with their texts ``of_a`` and ``of_b``."""
+    left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"of_{x}")) for x in "ab")
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _led(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Each node ``a`` compared with its leader ``b``: ``close`` (similar
+    enough), ``bits`` (which of the leader's shingles it has) and ``beyond``
+    (how many others it has)."""
+
+    @F.arrow_udf("struct<close: boolean, bits: array<long>, beyond: long>")
+    def compared(left: pa.Array, right: pa.Array) -> pa.Array:
+        close, bits, beyond = [], [], []
+        for a, b in zip(left, right, strict=True):
+            a, b = a.as_py(), b.as_py()
+            own, lead = shingle_hashes(words_of(a), shingle), shingle_hashes(words_of(b), shingle)
+            has = np.isin(lead, own, assume_unique=True)
+            close.append(similar(a, b, shingle, percent))
+            bits.append(np.packbits(np.pad(has, (0, -len(has) % 64))).view(np.int64))
+            beyond.append(len(own) - int(has.sum()))
+        columns = [pa.array(close, pa.bool_()), pa.array(bits, pa.list_(pa.int64())), pa.array(beyond, pa.int64())]
+        return pa.StructArray.from_arrays(columns, names=["close", "bits", "beyond"])
+
+    found = _with_texts(pairs, texts).select("a", "b", compared.asNondeterministic()("of_a", "of_b").alias("_c"))
+    return found.select("a", "b", "_c.*")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
 
@@ -139,15 +170,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([similar(a.as_py(), b.as_py(), shingle, percent) for a, b in zip(left, right, strict=True)], pa.bool_())
 
-    left, right = texts.select(F.col("node").alias("a"), F.col("text").alias("of_a")), texts.select(F.col("node").alias("b"), F.col("text").alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(close("of_a", "of_b")).select("a", "b")
+    return _with_texts(pairs, texts).where(close("of_a", "of_b")).select("a", "b")
+
+
+def _enough(shared: Column, percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` are similar if they share so many shingles."""
+    return 100 * shared >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - shared)
+
 
+def _may_match(percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` could be similar.
 
-def _may_match(a: str, b: str, percent: int) -> Column:
-    """Whether two sets could still be similar, given their sizes and the
-    shingles that nobody shares with them."""
-    shared = F.least(F.expr(f"{a}.n_shingles - {a}.novel"), F.expr(f"{b}.n_shingles - {b}.novel"))
-    return 100 * shared >= percent * (F.expr(f"{a}.n_shingles + {b}.n_shingles") - shared)
+    They share no more than either shares with anybody; with one leader, no
+    more than the leader's shingles that both have and the rest of either."""
+    anybody = F.least(F.expr("x.n_shingles - x.novel"), F.expr("y.n_shingles - y.novel"))
+    rest = F.least(F.expr("x.beyond - x.novel"), F.expr("y.beyond - y.novel"))
+    common = F.aggregate(F.zip_with("x.bits", "y.bits", lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda total, n: total + n)
+    return _enough(anybody, percent) & F.when(F.col("x.lead") == F.col("y.lead"), _enough(common + F.greatest(rest, F.lit(0)), percent)).otherwise(True)
 
 
 def _rooted(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -168,18 +207,18 @@ def similar_sets(sets: DataFrame, texts_of, shingle: int = SHINGLE, percent: int
     members = members.join(_novelty(texts, shingle), "node", "left").withColumn("novel", F.coalesce("novel", F.lit(0)))
     members = checkpointed(members.where(100 * (F.col("n_shingles") - F.col("novel")) >= percent * F.col("n_shingles")))
 
-    place = F.struct((F.col("novel") / F.col("n_shingles")).alias("share"), "node", "n_shingles", "novel")
-    leaders = members.groupBy("key").agg(F.min(place).alias("lead"))
-    led = members.alias("m").join(leaders, "key").where((F.col("m.node") != F.col("lead.node")) & _may_match("m", "lead", percent))
-    pairs = led.groupBy(F.col("m.node").alias("a")).agg(F.min("lead").alias("lead")).select("a", F.col("lead.node").alias("b"))
-    links = checkpointed(_confirmed(pairs, texts, shingle, percent))
+    share = (F.col("novel") / F.col("n_shingles")).alias("share")
+    leaders = members.groupBy("key").agg(F.min(F.struct(share, "node")).alias("lead"))
+    pairs = members.join(leaders, "key").groupBy(F.col("node").alias("a")).agg(F.min("lead")["node"].alias("b"))
+    led = checkpointed(_led(pairs, texts, shingle, percent))
+    links = led.where("close and a != b").select("a", "b")
 
     placed = checkpointed(_rooted(members, links))
-    place = F.struct((F.col("novel") / F.col("n_shingles")).alias("share"), "node", "root")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(place)["root"].alias("main")).where("low != high")
-    mixed = checkpointed(placed.join(mixed.select("key", "main"), "key"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(share, "node", "root"))["root"].alias("main")).where("low != high")
+    views = led.select(F.col("a").alias("node"), F.col("b").alias("lead"), "bits", "beyond")
+    mixed = checkpointed(placed.join(mixed.select("key", "main"), "key").join(views, "node"))
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-    rest = mixed.where("root != main").alias("x").join(mixed.alias("y"), apart & _may_match("x", "y", percent))
+    rest = mixed.where("root != main").alias("x").join(mixed.alias("y"), apart & _may_match(percent))
     more = _confirmed(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), texts, shingle, percent)
     return links.union(more)
 
@@ -199,9 +238,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = checkpointed(sketched.where("node is not null").groupBy("node").agg(first, F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = sets.join(nodes, "node").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+        wanted = checkpointed(sets.join(nodes, "node").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")))
+        if wanted.count() <= SENT_PLACES:
+            wanted = F.broadcast(wanted)  # else all texts would be shuffled to pick a few
         same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
-        own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).withColumn("text_key", F.md5("text"))
+        own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).withColumn("text_key", F.xxhash64("text"))
         return own.join(wanted, same).groupBy("node").agg(F.first("text").alias("text"))
 
     links = similar_sets(sets, texts_of, shingle, percent)

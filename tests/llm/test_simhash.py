@@ -41,3 +41,11 @@ def test_fingerprint_matches_counted_bits(spark):
     hashes = [r[0] & (1 << 64) - 1 for r in shingles.selectExpr("xxhash64(s)").collect()]
     want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
     assert simhash.fingerprint(text.encode()) & (1 << 64) - 1 == want
+
+
+def test_different_texts_with_one_id_are_all_kept(spark):
+    words = ["red green blue", "one two three four", "ships sail far away today", "quiet rivers bend", "cold iron gates"]
+    rows = [(6, words[0], 1), (6, words[1], 2), (None, words[2], 3), (None, words[3], 4), (7, words[4], 5), (7, words[4], 6), (None, words[4], 7)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, first_id int")
+    kept = simhash.without_near_duplicates(df)
+    assert kept.columns == df.columns and sorted(r.text for r in kept.collect()) == sorted(words)

@@ -58,3 +58,11 @@ def test_national_phones_and_later_mentions_of_a_name(spark):
     first, last = re.fullmatch(r"Frau (\w+) (\w+) came\. \1 \2 left; \2's hat", rows[named[0]].new).groups()
     assert (first, last) != ("Anna", "Nowak") and rows["Frau Nowak"].new == f"Frau {last}"
     assert re.fullmatch(rf"Herr Dr\. \w+ {last}-\w+", rows[named[2]].new)
+
+
+def test_long_repeats_do_not_overflow_the_stack(spark):
+    """Texts made up to repeat a pattern's inner group thousands of times."""
+    texts = ["x@" + "a." * 10_000 + "com", "Mr " * 9000 + "Brown", "Mr Brown " + "Brown " * 9000, "Mr " + "Ann-" * 9000 + "Lee"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.pseudonymised(df, "k").collect()}
+    assert len(got) == 4

@@ -37,20 +37,21 @@ ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_|xox[abprs]-|glp
 KEY_LIKE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9]|AKIA|gh[pousr]_|sk_live_|xox[abprs]-|glpat-|AIza)[A-Za-z0-9+/_\-]{16,}+={0,2}"
 #: A position after an assignment to a credential's name.  The short look back at the sign comes first, as the long one is slow.
 _AFTER_NAME = rf"(?<=[=:>]\s{{0,2}}{{quote}})(?<=(?i:{CREDENTIAL_WORDS})[\"']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,2}}{{quote}})"
+#: Loops over groups are possessive, as others overflow the stack on long values.
 #: Values of any length and characters: in double or single quotes, unquoted up to white space or the next parameter, and after "Bearer".
 CANDIDATE = "|".join((
     _AFTER_NAME.replace("{quote}", '"') + r'(?:[^"\\\r\n]++|\\.)++(?=")',
     _AFTER_NAME.replace("{quote}", "'") + r"(?:[^'\\\r\n]++|\\.)++(?=')",
-    _AFTER_NAME.replace("{quote}", "") + r"""(?!(?i:bearer|basic)\s)[^\s"'&=:>][^\s"'&]*(?:&(?!\w+=)[^\s"'&]*)*(?<![.,;:)\]}])""",
+    _AFTER_NAME.replace("{quote}", "") + r"""(?!(?i:bearer|basic)\s)[^\s"'&=:>](?:[^\s"'&.,;:)\]}]++|[.,;:)\]}]++(?=[^\s"'&]|&(?!\w+=))|&(?!\w+=))*+(?<![.,;:)\]}])""",
     r"(?<=[rR]\s)(?<=(?i:\bbearer)\s)[A-Za-z0-9._~+/\-]{8,}+={0,2}",
     KEY_LIKE,
 ))
 #: What stands before a value that is assigned to a credential's name, quoted or not, or sent as a bearer token.
 ASSIGNED = rf"(?i)(?:(?:{CREDENTIAL_WORDS})[\"']?\s*(?:=>|:=|[=:])\s*[\"']?|\bbearer\s+)$"
 #: Values that stand for a credential or describe it: types, empty values, variables and calls.
-PLACEHOLDER = r"(?i)^(?:null|none|nil|undefined|true|false|str|string|int|bool|bytes|text|any|object|required|optional|changeme|x+|\*+|<.*|\$[{(].*|\{\{.*|%[sd(].*|your[ _-].*|[a-z_]+(?:\.[a-z_]+)*\(.*|[a-z_]+(?:\.[a-z_]+)+)$"
+PLACEHOLDER = r"(?i)^(?:null|none|nil|undefined|true|false|str|string|int|bool|bytes|text|any|object|required|optional|changeme|x+|\*+|<.*|\$[{(].*|\{\{.*|%[sd(].*|your[ _-].*|[a-z_]+(?:\.[a-z_]+)*+\(.*|[a-z_]+(?:\.[a-z_]+)++)$"
 #: Numbers, and paths or names made of words and short numbers.
-PLAIN = r"^(?:[0-9+/_\-]+|/?(?:[A-Za-z]{1,15}|[0-9]{1,4})(?:[/_\-]+(?:[A-Za-z]{1,15}|[0-9]{1,4}))+/?)$"
+PLAIN = r"^(?:[0-9+/_\-]+|/?(?:[A-Za-z]{1,15}|[0-9]{1,4})(?:[/_\-]+(?:[A-Za-z]{1,15}|[0-9]{1,4}))++/?)$"
 
 #: SQL of every feature of a candidate ``c`` (before, value, after).
 FEATURES = (

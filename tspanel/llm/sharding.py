@@ -2,9 +2,9 @@
 
 Each shard owns many arcs of the ring.  A document belongs to the arc its id
 hashes to; what overflows a full shard continues clockwise to the next shard
-with room.  Only the number of documents in each of a fixed number of ring
-cells decides where the overflow goes, so the driver sees a table of constant
-size, and one window per cell turns it into places for the documents.
+with room.  Only the number of documents in each cell of the ring decides where
+the overflow goes, so the driver sees a table that grows with the shards and
+not with the documents, and one window per cell turns it into places for the documents.
 """
 
 from __future__ import annotations
@@ -18,20 +18,32 @@ from pyspark.sql import functions as F
 
 from tspanel.llm.storage import checkpointed, read
 
-#: Cells of the ring; every virtual node starts at a cell.
+#: Cells of the ring for up to 64 shards; every virtual node starts at a cell.
 CELLS = 16_384
 VIRTUAL_NODES = 64
 
 
+def cells_of(shards: int) -> int:
+    """Cells of a ring for so many shards: at least 256 for each."""
+    return max(CELLS, 256 << (shards - 1).bit_length())
+
+
 def owners(shards: int, nodes: int = VIRTUAL_NODES) -> np.ndarray:
     """Shard that owns each cell: that of the next virtual node clockwise.  Of
-    two nodes on one cell the lower shard keeps it."""
-    ring = np.full(CELLS, -1)
+    two nodes on one cell the lower shard keeps it; a shard that lost all its
+    cells that way takes the next free one."""
+    cells = cells_of(shards)
+    ring = np.full(cells, -1)
     for shard in reversed(range(shards)):
         for node in range(nodes):
-            ring[xxhash.xxh64_intdigest(f"{shard}/{node}") % CELLS] = shard
+            ring[xxhash.xxh64_intdigest(f"{shard}/{node}") % cells] = shard
+    for shard in np.setdiff1d(np.arange(shards), ring).tolist():
+        cell = xxhash.xxh64_intdigest(f"{shard}/0") % cells
+        while ring[cell] >= 0:
+            cell = (cell + 1) % cells
+        ring[cell] = shard
     last = ring[np.flatnonzero(ring >= 0)[0]]
-    for cell in reversed(range(CELLS)):
+    for cell in reversed(range(cells)):
         last = ring[cell] = ring[cell] if ring[cell] >= 0 else last
     return ring
 
@@ -55,7 +67,7 @@ def deal(counts: np.ndarray, shards: int) -> list[tuple[int, int, int, int, int]
     # Everyone's own documents first; then the overflow walks clockwise.
     left = {c: place(c, 0, int(counts[c]), ring[c]) for c in np.flatnonzero(counts).tolist()}
     waiting = deque()
-    for cell in [*range(CELLS), *range(CELLS)]:
+    for cell in [*range(len(ring)), *range(len(ring))]:
         if cell in left and (first := left.pop(cell)) < counts[cell]:
             waiting.append((cell, first, int(counts[cell])))
         while waiting and filled[ring[cell]] < room[ring[cell]]:
@@ -69,15 +81,15 @@ def assign(docs: DataFrame, shards: int, key: str = "doc_id", tie: str = "text_c
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 within a
     shard); numbers of rows differ by one at most.  Rows without a key, and
     repeated keys, are spread by the column ``tie``."""
-    spark = docs.sparkSession
-    placed = checkpointed(docs.withColumn("_cell", F.pmod(F.xxhash64(key, tie), F.lit(CELLS)).cast("int")))
-    counts = np.zeros(CELLS, dtype=np.int64)
+    spark, cells = docs.sparkSession, cells_of(shards)
+    placed = checkpointed(docs.withColumn("_cell", F.pmod(F.xxhash64(key, tie), F.lit(cells)).cast("int")))
+    counts = np.zeros(cells, dtype=np.int64)
     for cell, n in placed.groupBy("_cell").count().collect():
         counts[cell] = n
     runs = spark.createDataFrame(deal(counts, shards), "_cell int, _first long, _end long, shard int, _slot long")
     spots = runs.groupBy("_cell").agg(F.collect_list(F.struct("_first", "_end", "shard", "_slot")).alias("_runs"))
     place = F.row_number().over(Window.partitionBy("_cell").orderBy(key, tie)).cast("long") - 1
-    # At most CELLS rows and one more run for each shard that fills up.
+    # At most one row a cell and one more run for each shard that fills up.
     found = placed.withColumn("_place", place).join(F.broadcast(spots), "_cell")
     run = F.filter("_runs", lambda r: (r["_first"] <= F.col("_place")) & (F.col("_place") < r["_end"]))[0]
     return found.withColumn("_run", run).withColumns({"shard": F.col("_run.shard"), "slot": F.col("_run._slot") + F.col("_place") - F.col("_run._first")}).drop("_cell", "_place", "_runs", "_run")

@@ -118,22 +118,30 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Rows without an id are grouped too, but never name a group unless all of
     its ids are null.  Copies share a fingerprint, so only distinct
     fingerprints are compared and linked."""
-    prints = checkpointed(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle=shingle).select("doc_id", "fingerprint"))
+    return _grouped(docs, doc_id, text, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """:func:`near_duplicates` with ``text_key``, a hash of the text, and
+    ``root``, a fingerprint that stands for the group."""
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    prints = checkpointed(fingerprints(own, shingle=shingle).select("doc_id", "text_key", "fingerprint"))
     nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = components(near_fingerprints(nodes, max_bits=max_bits)).withColumnRenamed("node", "fingerprint")
     placed = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(placed.join(named, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates: the one with the
-    smallest ``doc_id`` (one of them, if that id is repeated)."""
-    groups = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group of near duplicates: one with the
+    smallest ``doc_id`` (null counts as the largest).  Repeated ids don't
+    matter: a row is known by its id and its text."""
+    groups = _grouped(docs, "doc_id", "text", shingle, max_bits)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("f"))
+    same = F.col("doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("text") == F.col("f.text_key"))
+    kept = docs.join(first.select("f"), same, "left_semi").withColumn("_text_key", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from tspanel.llm.storage import read
 _OTHER_NUMBER = r"(?![ \-]?(?:\d{1,3}(?:\.\d{1,3}){3}|\d{1,2}[.,:]\d|(?:(?:\d{4}[ \-]?){4})+(?!\d|[ \-]\d{4}(?!\d))))"
 #: National digits of a phone by country code, where they are always as many.
 _FIXED_LENGTHS = {10: "1|7|44|52|57|86|90|91", 9: "27|31|32|33|34|41|48|61|351|380", 8: "45|47|65"}
-_FIXED_PHONES = "|".join(rf"(?:{codes})(?:[ \-]?\(?\d\)?){{{n}}}(?!\d)" for n, codes in _FIXED_LENGTHS.items())#: Phones without a country code: North American, French, Spanish, Russian, and others that begin with 0.
+_FIXED_PHONES = "|".join(rf"(?:{codes})(?:[ \-]?\(?\d\)?){{{n}}}(?!\d)" for n, codes in _FIXED_LENGTHS.items())
+#: Phones without a country code: North American, French, Spanish, Russian, and others that begin with 0.
 _NATIONAL_PHONES = "|".join((
     r"(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .\-])[2-9]\d{2}[ .\-]\d{4}",
     r"0[1-9](?:[ .\-]\d{2}){4}",
@@ -30,12 +31,13 @@ _NATIONAL_PHONES = "|".join((
     rf"\(?0[1-9]\d{{1,4}}\)?(?: ?[/\-] ?| )\d{{2,4}}(?:{_OTHER_NUMBER}[ \-]?\d{{2,4}}){{1,3}}",
 ))
 #: Titles before a name, and one part of a name.
-_TITLES = r"(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Señora?|Sra?|Madame|Monsieur|Mme|господин|госпожа)\.? )+"
-_NAME_PART = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
+_TITLES = r"(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Señora?|Sra?|Madame|Monsieur|Mme|господин|госпожа)\.? ){1,9}"
+_NAME_PART = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+){0,9}"
 
 #: What is found, by type; an earlier type wins where two begin together.
+#: Repeated groups have a limit (a host name has 127 labels at most), as others overflow the stack on long texts.
 PATTERNS = {
-    "email": r"(?<![\w.+\-])[\w.+\-]{1,64}+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.+\-])[\w.+\-]{1,64}+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+){0,125}\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
     "phone": rf"(?<![\w+])\+(?:{_FIXED_PHONES}|\d{{1,3}}[ \-]?\(?\d{{2,4}}\)?(?:{_OTHER_NUMBER}[ \-]?\d{{2,4}}){{2,4}})(?!\w)|(?<![\w.,+/\-])(?:{_NATIONAL_PHONES})(?![\w]|[.\-]\d)",
     "card": r"(?<!\w)(?:\d{4}[ \-]?){3}\d{4}(?!\w)",
@@ -86,7 +88,7 @@ def _pattern(text: str) -> Column:
     names = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERNS["name"]), 0)
     parts = F.flatten(F.transform(names, lambda n: F.split(F.regexp_replace(n, f"^{_TITLES}", ""), "[ -]")))
     known = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(parts), "|"), F.lit(")"))
-    mentions = F.concat(F.lit(f"{always}|(?<!\\p{{L}})"), known, F.lit("(?:[ -]"), known, F.lit(")*(?!\\p{L})"))
+    mentions = F.concat(F.lit(f"{always}|(?<!\\p{{L}})"), known, F.lit("(?!\\p{L})(?:[ -]"), known, F.lit("(?!\\p{L}))*+"))
     return F.when(known == "(?:)", always).otherwise(mentions)
 
 

@@ -23,7 +23,9 @@ def parse_number(raw: Column) -> Column:
     becomes null.  Never raises, whatever the text."""
     text = F.translate(raw.cast("string"), ",", "")
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
+    # Up to 300 characters can't overflow, so that only longer texts are read twice.
+    finite = (F.length(text) <= 300) | (F.abs(number) < float("inf"))
+    return F.when(text.rlike(DECIMAL_TEXT) & finite, number)
 
 
 def wall_clock(moment: datetime) -> Column:

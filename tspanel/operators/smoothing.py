@@ -44,15 +44,21 @@ def standardize(df: DataFrame, ids: Sequence[str], value_col: str, out: str, *,
 
 
 def classical_decompose(
-    df: DataFrame, ids: Sequence[str], time_col: str, value_col: str, period: int, season_of: Column
+    df: DataFrame, ids: Sequence[str], time_col: str, value_col: str, period: int, season_of: Column,
+    *, multiplicative: bool = False,
 ) -> DataFrame:
-    """Additive moving-average decomposition by row position.
+    """Moving-average decomposition by row position into parts that add up to
+    the value or, if ``multiplicative``, into factors.
 
     The trend is the centred moving average of ``period`` rows (a 2 x m
     average for even m), null unless the whole window exists.  Each season
     position's index is the mean of ``value - trend``; the indexes are shifted
     by their common mean so they sum to zero.  ``season_of`` maps a row to its
-    season position (for example the calendar month)."""
+    season position (for example the calendar month).
+
+    Factors take the mean of ``value / trend`` for each position, divided by
+    the mean of all of them.  A series with a value of zero or less has no
+    factors: its components are null."""
     w = Window.partitionBy(*ids).orderBy(time_col)
     y = F.col(value_col)
     half = period // 2
@@ -67,11 +73,13 @@ def classical_decompose(
         ok = F.count(y).over(full) == period
     base = df.where(y.isNotNull()).withColumn("_season", season_of)
     with_trend = base.withColumn("trend", F.when(ok, total / period))
-    index = with_trend.groupBy(*ids, "_season").agg(F.avg(y - F.col("trend")).alias("_idx"))
-    index = index.withColumn("_shift", F.avg("_idx").over(Window.partitionBy(*ids)))
-    index = index.select(*ids, "_season", (F.col("_idx") - F.col("_shift")).alias("seasonal"))
-    out = with_trend.join(index, [*ids, "_season"], "left")
-    return out.select(
-        *ids, time_col, value_col, "trend", "seasonal",
-        (y - F.col("trend") - F.col("seasonal")).alias("remainder"),
-    )
+    if multiplicative:
+        positive = F.min(y).over(Window.partitionBy(*ids)) > 0
+        with_trend = with_trend.withColumn("trend", F.when(positive, F.col("trend")))
+    swing = F.try_divide(y, F.col("trend")) if multiplicative else y - F.col("trend")
+    index = with_trend.groupBy(*ids, "_season").agg(F.avg(swing).alias("_idx"))
+    index = index.withColumn("_level", F.avg("_idx").over(Window.partitionBy(*ids)))
+    seasonal = F.col("_idx") / F.col("_level") if multiplicative else F.col("_idx") - F.col("_level")
+    out = with_trend.join(index.select(*ids, "_season", seasonal.alias("seasonal")), [*ids, "_season"], "left")
+    rest = y / (F.col("trend") * F.col("seasonal")) if multiplicative else y - F.col("trend") - F.col("seasonal")
+    return out.select(*ids, time_col, value_col, "trend", "seasonal", rest.alias("remainder"))

@@ -283,26 +283,35 @@ def area_zone_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
     )
 
 
-def load_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of each area's daily mean load with its daily mean
-    air temperature, over days where both exist."""
-    area_daily = (
-        area_hourly_load(spark, data_dir)
-        .groupBy("area", F.to_date("ds").alias("date"))
-        .agg(F.avg("total_load").alias("load"))
-    )
-    temp = read_table(spark, data_dir, "temperature_history")
-    temp_once = temp.dropDuplicates(["station_id", "year", "month", "day"])
-    temp_long = wide_to_long(temp_once, ["area"], HOURS, value_name="temp", parse=None)
-    temp_daily = (
-        temp_long.where(F.col("temp").isNotNull())
-        .groupBy(normalize_label(F.col("area")).alias("area"), F.to_date("ds").alias("date"))
-        .agg(F.avg(F.col("temp").cast("double")).alias("temp"))
-    )
-    both = area_daily.join(temp_daily, ["area", "date"], "inner")
+def shared_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names of the areas that both the load and the temperature table name."""
+    names = [read_table(spark, data_dir, t).select(normalize_label(F.col("area")).alias("area")).distinct() for t in ("load_history", "temperature_history")]
+    return names[0].join(names[1], "area", "left_semi")
+
+
+def area_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly total load of each area and day: ``area, date, load``."""
+    days = area_hourly_load(spark, data_dir).groupBy("area", F.to_date("ds").alias("date"))
+    return days.agg(F.avg("total_load").alias("load"))
+
+
+def load_temperature_correlation(spark: SparkSession, data_dir: str, lag_days: int = 0) -> DataFrame:
+    """Pearson correlation of each area's daily mean load with its mean air
+    temperature ``lag_days`` calendar days before, over days where both exist.
+    Areas that both tables name keep their row even without such a day."""
     from tspanel.operators.correlation import pearson_by_group
+    from tspanel.plans.weather import area_temperature
+
+    temp = area_temperature(spark, data_dir, F.to_date("ds").alias("date"))
+    moved = temp.withColumn("date", F.date_add("date", lag_days))
+    days = area_daily_load(spark, data_dir).join(moved, ["area", "date"])
+    return pearson_by_group(shared_areas(spark, data_dir).join(days, "area", "left"), ["area"], "load", "temp", n_name="n_days")
+
 
-    return pearson_by_group(both, ["area"], "load", "temp", n_name="n_days")
+def load_temperature_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each area's daily load with the previous day's mean
+    temperature, to see how load lags the weather."""
+    return load_temperature_correlation(spark, data_dir, lag_days=1)
 
 
 def load_mstl(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (24, 168, 8760)) -> DataFrame:
@@ -319,12 +328,21 @@ def load_mstl(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (24
 
 # ---------------------------------------------------------------- stored tables
 
+#: Partition column of stored hourly tables: the first day of a reading's month.
+MONTH = "month"
+
+
+def by_month(long: DataFrame) -> DataFrame:
+    """``zone_id, load, ds`` with the partition column of stored tables."""
+    return long.select("zone_id", "load", "ds", F.trunc(F.to_date("ds"), "month").alias(MONTH))
+
+
 def load_long_ingest(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Replace the stored long table at ``table_path`` with the parsed present
     readings of the wide export and return the stored rows."""
     from tspanel.sources.tables import replace_table
 
-    return replace_table(load_long(spark, data_dir), table_path)
+    return replace_table(by_month(load_long(spark, data_dir)), table_path, [MONTH]).drop(MONTH)
 
 
 def load_table_create(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
@@ -335,27 +353,33 @@ def load_table_create(spark: SparkSession, data_dir: str, table_path: str) -> Da
     return create_table_if_absent(wide(spark, data_dir), table_path)
 
 
-def upsert_long(existing: DataFrame, updates_wide: DataFrame) -> DataFrame:
-    """Merge restated and late wide rows into a long table.
-
-    Every zone and hour present in ``updates_wide`` (a reading or not) is
-    replaced by the update's readings; other rows of ``existing`` stay.  The
-    replaced keys are removed with an anti-join on (zone, hour), so no row of
-    the existing table is compared with more than its own key."""
-    panel = hourly_panel(updates_wide)
-    touched = panel.select("zone_id", "ds").distinct()
-    kept = existing.join(touched, ["zone_id", "ds"], "left_anti")
-    fresh = panel.where(F.col("load").isNotNull()).select("zone_id", "load", "ds")
-    return kept.select("zone_id", "load", "ds").unionByName(fresh)
+def merge_readings(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One row per zone and hour of either table (``zone_id, load, ds``): the
+    mean of its fresh readings where there are any, else of those it had."""
+    both = existing.select("zone_id", "ds", F.col("load").alias("old"), F.lit(None).cast("double").alias("new")).unionByName(
+        fresh.select("zone_id", "ds", F.lit(None).cast("double").alias("old"), F.col("load").alias("new"))
+    )
+    return both.groupBy("zone_id", "ds").agg(F.coalesce(F.avg("new"), F.avg("old")).alias("load")).select("zone_id", "load", "ds")
 
 
 def load_long_upsert(spark: SparkSession, table_path: str, updates_wide: DataFrame) -> DataFrame:
-    """Merge ``updates_wide`` into the stored long table at ``table_path`` and
-    store the result as its next version."""
-    from tspanel.sources.tables import read_current, replace_table
+    """Merge restated and late wide rows into the stored hourly table and
+    return its rows.
+
+    Every zone and hour with a reading in ``updates_wide`` gets that reading
+    (the mean, if several restate it); an unreadable cell changes nothing.
+    Only months that the updates touch are read and written again, and those
+    come out with one row per zone and hour.  A table that doesn't exist yet
+    is made."""
+    from tspanel.sources.tables import checkpointed, replace_partitions, stored_table, table_exists
 
-    merged = upsert_long(read_current(spark, table_path), updates_wide)
-    return replace_table(merged, table_path)
+    fresh = checkpointed(by_month(readings(updates_wide)))
+    table = stored_table(fresh, table_path) if table_exists(spark, table_path) else fresh.limit(0)
+    months = [r[0] for r in fresh.select(MONTH).distinct().collect()]  # one per calendar month
+    if months:
+        touched = table.where(F.col(MONTH).isin(months))
+        replace_partitions(by_month(merge_readings(touched, fresh)), table_path, [MONTH])
+    return stored_table(fresh, table_path).drop(MONTH)
 
 
 def complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,3 +419,12 @@ def load_daily_ljung_box(spark: SparkSession, data_dir: str, max_lag: int = 14)
 
     rows = acf(complete_days(spark, data_dir), ZONE, "date", "total_load", max_lag)
     return ljung_box(rows, ZONE, max_lag).select("zone_id", "lag", "q", "p_value")
+
+
+def area_mstl(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (24, 168, 8760)) -> DataFrame:
+    """Daily, weekly and yearly seasonal components, trend and remainder of
+    each area's hourly total load in the study window.  Missing hours are not
+    filled: the hours that exist are taken as equally spaced."""
+    from tspanel.operators import decompose
+
+    return decompose.mstl(study_window(area_hourly_load(spark, data_dir)), ["area"], "ds", "total_load", list(periods))

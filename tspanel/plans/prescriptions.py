@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tspanel.functions.calendar import month_abbr
+from tspanel.operators.smoothing import classical_decompose
 from tspanel.sources.tables import read_table
 
 # Rows equal in these columns are copies of one record.
@@ -79,3 +80,11 @@ def a10_distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("year").alias("max_year"),
         F.sort_array(F.collect_list("year")).alias("years"),
     )
+
+
+def prescriptions_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost of every drug class without its season, by a decomposition
+    into factors, as the seasonal swings grow with the level."""
+    costs = class_monthly(spark, data_dir).select("atc2", "month", F.col("total_cost").alias("cost"))
+    parts = classical_decompose(costs, ["atc2"], "month", "cost", 12, F.month("month"), multiplicative=True)
+    return parts.withColumn("adjusted", F.col("cost") / F.col("seasonal"))

@@ -93,3 +93,14 @@ def custom_features_apply(spark: SparkSession, data_dir: str, fns=None, names=No
         values, KEY, "ds", "y",
         fns or feature_fns.EXAMPLE_FEATURES, names or feature_fns.EXAMPLE_NAMES, SEASON,
     )
+
+
+def tourism_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly trips summed per state and purpose over all regions, with the
+    number of series that report."""
+    parts = split_key_tail(F.col("unique_id"), ["state", "purpose"], "region")
+    return (
+        series(spark, data_dir)
+        .groupBy(parts["state"].alias("state"), parts["purpose"].alias("purpose"), "ds")
+        .agg(F.sum("y").alias("trips"), F.count("y").alias("n_series"))
+    )

@@ -29,3 +29,15 @@ def monthly_workbook_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the combined workbook table: count, nulls, mean, deviation,
     extremes and quartiles of each numeric column."""
     return quality.profile(monthly_workbooks(spark, folder), ["energy_kwh", "peak_kw", "hours"])
+
+
+def workbook_sheet_by_name(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
+    """The sheet named ``sheet`` of every yearly workbook under ``folder`` as
+    one monthly table: ``sheet, year, month, energy, peak``."""
+    cells = read_workbook_cells(spark, folder, sheet=sheet)
+    table = sheet_table(cells, ["year", "month", "energy", "peak"])
+    return table.select(
+        "sheet",
+        *[F.col(c).try_cast("double").cast("int").alias(c) for c in ("year", "month")],
+        *[F.col(c).try_cast("double").alias(c) for c in ("energy", "peak")],
+    )

@@ -1,14 +1,15 @@
-"""Stored tables as Parquet folders.
+"""Stored tables as Parquet folders, partitioned where they grow.
 
-A table is a folder of Parquet files.  Reads go through ``spark.read.parquet``
-so filters and column selections reach the scan.  Writes never overwrite a
-folder that a running plan may still read: a replacement is written to a new
-version folder and a small pointer file names the current one.
+Reads go through ``spark.read.parquet``, so filters and column selections reach
+the scan and whole partitions are skipped.  A table is replaced as a whole or
+partition by partition with Spark's own overwrite modes.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,53 +77,39 @@ def create_table_if_absent(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``.
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace all rows of the table at ``path`` with ``df``, which may not
+    read that table, and return the stored rows.  Running it again gives the
+    same table; after a failed run, run it again."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return stored_table(df, path)
 
-    The new rows go to a fresh version folder; the pointer file ``_CURRENT``
-    is switched only after the write succeeded, so readers of the old version
-    are never broken and a failed write leaves the old table in place."""
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{path}/{version}")
-    _write_pointer(spark, path, version)
-    return read_current(spark, path)
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows
+    for; the others keep their files.  ``df`` may read the table: its rows are
+    stored aside first."""
+    rows = checkpointed(df)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The version folder the table at ``path`` currently points to."""
-    jvm = spark.sparkContext._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{path}/_CURRENT")
-    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a table written by :func:`replace_table`."""
-    version = current_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no table at {path}")
-    return spark.read.parquet(f"{path}/{version}")
-
-
-def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}/_CURRENT.{version}")
-    dst = jvm.org.apache.hadoop.fs.Path(f"{path}/_CURRENT")
-    fs = tmp.getFileSystem(conf)
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(tmp, dst)
+
+def stored_table(like: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns and types of ``like``; a table
+    without rows is read too."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the folder that the cluster names in
+    ``spark.checkpoint.dir``, so that a lost executor costs a re-read.  Only a
+    local session may leave the folder unset."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tspanel-checkpoints-"))
+    return df.checkpoint()
 
 
 __all__ = [
@@ -133,6 +120,7 @@ __all__ = [
     "table_exists",
     "create_table_if_absent",
     "replace_table",
-    "current_version",
-    "read_current",
+    "replace_partitions",
+    "stored_table",
+    "checkpointed",
 ]

@@ -46,8 +46,9 @@ def _text(el: ET.Element | None) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
 
 
-def workbook_cells(path: str, content: bytes) -> Iterator[tuple[str, str, int, int, str | None]]:
-    """Every non-empty cell of every sheet of one workbook."""
+def workbook_cells(path: str, content: bytes, only: str | None = None) -> Iterator[tuple[str, str, int, int, str | None]]:
+    """Every non-empty cell of every sheet of one workbook, or of the sheet
+    named ``only``; the members of other sheets are then not even unpacked."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     names = set(zf.namelist())
     shared: list[str] = []
@@ -63,6 +64,8 @@ def workbook_cells(path: str, content: bytes) -> Iterator[tuple[str, str, int, i
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     for sheet in wb.findall("m:sheets/m:sheet", _NS):
         name = sheet.get("name")
+        if only is not None and name != only:
+            continue
         target = rels.get(sheet.get(f"{{{_NS['r']}}}id"))
         if not target or target not in names:
             continue
@@ -89,18 +92,20 @@ def workbook_cells(path: str, content: bytes) -> Iterator[tuple[str, str, int, i
                     yield path, name, row_no, col_no, value
 
 
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(workbook_cells(path, bytes(content)))
-        yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "value"])
+def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx", sheet: str | None = None) -> DataFrame:
+    """All cells of all workbooks under ``path``: path, sheet, row, col, value.
+
+    With ``sheet``, only the sheet of exactly that name is read; workbooks
+    without it give no rows."""
 
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, content in zip(pdf["path"], pdf["content"]):
+                rows = workbook_cells(name, bytes(content), sheet)
+                yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "value"])
 
-def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """All cells of all workbooks under ``path``: path, sheet, row, col, value."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInPandas(_parse, CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)
 
 
 def sheet_table(cells: DataFrame, columns: Sequence[str], header_row: int = 1) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tspanel.functions.calendar import weekday_monday1
+from tspanel.sources.tables import checkpointed
 
 
 def rows_per_day(df: DataFrame, ids: Sequence[str], time_col: str = "ds", out: str = "n_hours") -> DataFrame:
@@ -52,42 +53,66 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 PROFILE_STATS = ["count", "null_count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
 
-def _nearest_rank_fraction(q: float, n: int) -> float | None:
-    """Fraction f such that ``percentile_disc(f)`` picks zero-based position
-    ``round(q * (n - 1))`` (halves up) of ``n`` sorted values."""
-    if n <= 0:
-        return None
-    pos = math.floor(q * (n - 1) + 0.5)
-    return min(1.0, (pos + 0.5) / n)
+QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+
+
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """How often each value (null too) occurs in each column:
+    ``column_name, value, n``, counted before anything is shuffled."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    return df.select(F.explode(cells).alias("_c")).select("_c.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _values_at(counts: DataFrame, places: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
+    """The value at each one-based place among a column's sorted values.
+
+    ``counts`` is sorted and stored, so each partition is a range of values:
+    their sizes tell which one holds a place, and only those are searched."""
+    placed = counts.where(F.col("value").isNotNull()).withColumn("part", F.spark_partition_id())
+    sizes: dict[str, list[tuple[int, int]]] = {}
+    for r in placed.groupBy("column_name", "part").agg(F.sum("n").alias("n")).orderBy("part").collect():
+        sizes.setdefault(r.column_name, []).append((r.part, r.n))
+    wanted = []
+    for (column, name), place in places.items():
+        for part, n in sizes[column]:
+            if place <= n:
+                wanted.append((column, part, name, place))
+                break
+            place -= n
+    if not wanted:
+        return {}
+    lookup = counts.sparkSession.createDataFrame(wanted, "column_name string, part int, name string, place long")
+    order = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    near = placed.join(F.broadcast(lookup.select("column_name", "part").distinct()), ["column_name", "part"], "left_semi")
+    hit = near.withColumn("upto", F.sum("n").over(order)).join(F.broadcast(lookup), ["column_name", "part"])
+    hit = hit.where((F.col("upto") >= F.col("place")) & (F.col("upto") - F.col("n") < F.col("place")))
+    return {(r.column_name, r.name): r.value for r in hit.select("column_name", "name", "value").collect()}
 
 
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Summary statistics per column: count, null_count, mean, sample std, min,
     quartiles by nearest rank and max, as ``(column_name, statistic, value)``.
 
-    A first aggregate counts the values of every column; the quartile
-    positions follow from those counts and a second aggregate computes all
-    statistics at once, the exact quartiles by ``percentile_disc``."""
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
-    aggs = []
+    The rows are read once, to count equal values.  The counts are sorted into
+    ranges, and every statistic comes from them: no task or buffer holds the
+    distinct values of a column."""
+    counts = checkpointed(value_counts(df, cols).orderBy("column_name", "value"))
+    n, v = F.col("n"), F.col("value")
+    known = F.sum(F.when(v.isNotNull(), n).otherwise(0))
+    sums = counts.groupBy("column_name").agg(
+        known.alias("count"), F.sum(F.when(v.isNull(), n).otherwise(0)).alias("null_count"), (F.sum(v * n) / F.nullif(known, F.lit(0))).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    stats = {r.column_name: r.asDict() for r in sums.collect()}
+    away = F.lit(None).cast("double")
+    for c, s in stats.items():
+        away = F.when(F.col("column_name") == c, v - F.lit(s["mean"])).otherwise(away)
+    squares = dict(counts.groupBy("column_name").agg(F.sum(n * away * away)).collect())
+    places = {(c, name): math.floor(q * (s["count"] - 1) + 0.5) + 1 for c, s in stats.items() if s["count"] for name, q in QUARTILES.items()}
+    quartiles = _values_at(counts, places)
+    rows = []
     for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).cast("double").alias(f"{c}|count"),
-            F.count_if(F.col(c).isNull()).cast("double").alias(f"{c}|null_count"),
-            F.avg(x).alias(f"{c}|mean"),
-            F.stddev_samp(x).alias(f"{c}|std"),
-            F.min(x).alias(f"{c}|min"),
-            F.max(x).alias(f"{c}|max"),
-        ]
-        for q, name in ((0.25, "25%"), (0.5, "50%"), (0.75, "75%")):
-            f = _nearest_rank_fraction(q, counts[c] if counts is not None else 0)
-            if f is None:
-                aggs.append(F.lit(None).cast("double").alias(f"{c}|{name}"))
-            else:
-                aggs.append(
-                    F.expr(f"percentile_disc({f!r}) within group (order by cast(`{c}` as double))").alias(f"{c}|{name}")
-                )
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', '{s}', `{c}|{s}`" for c in cols for s in PROFILE_STATS)
-    return wide.selectExpr(f"stack({len(cols) * len(PROFILE_STATS)}, {pairs}) as (column_name, statistic, value)")
+        s = stats.get(c, {"count": 0, "null_count": 0})
+        s["std"] = math.sqrt(squares[c] / (s["count"] - 1)) if s["count"] > 1 else None
+        s |= {name: quartiles.get((c, name)) for name in QUARTILES}
+        rows += [(c, name, None if s.get(name) is None else float(s[name])) for name in PROFILE_STATS]
+    return df.sparkSession.createDataFrame(rows, "column_name string, statistic string, value double")

@@ -29,7 +29,7 @@ from tspanel.functions.calendar import (
 from tspanel.functions.keys import normalize_label
 from tspanel.functions.parsing import hour_columns, parse_number
 from tspanel.operators import calendar_aggs, grid, quality
-from tspanel.operators.reshape import day_start, wide_to_long
+from tspanel.operators.reshape import day_start, wide_means, wide_to_long
 from tspanel.sources.tables import read_table, spread
 
 HOURS = hour_columns()
@@ -60,7 +60,7 @@ def readings(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def zone_hour_means(df: DataFrame) -> DataFrame:
     """Mean of the readings per zone and hour (repeats and restatements averaged)."""
-    return grid.step_means(readings(df), ZONE, "ds", "load")
+    return wide_means(df, ZONE, "load")
 
 
 def study_window(df: DataFrame) -> DataFrame:
@@ -251,13 +251,9 @@ def load_approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def area_zone_hours(df: DataFrame) -> DataFrame:
     """Zone-hour means, each tagged with every normalised area its rows name."""
-    panel = hourly_panel(df, extra=("area",))
-    per_hour = panel.groupBy(*ZONE, "ds").agg(
-        F.avg("load").alias("load"), F.collect_set(normalize_label(F.col("area"))).alias("_areas")
-    )
-    return per_hour.where(F.col("load").isNotNull()).select(
-        *ZONE, "ds", "load", F.explode("_areas").alias("area")
-    )
+    areas = F.collect_set(normalize_label(F.col("area"))).alias("_areas")
+    per_hour = wide_means(df, ZONE, "load", extra=[areas])
+    return per_hour.select(*ZONE, "ds", "load", F.explode("_areas").alias("area"))
 
 
 def area_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:

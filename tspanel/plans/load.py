@@ -424,3 +424,28 @@ def area_mstl(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (24
     from tspanel.operators import decompose
 
     return decompose.mstl(study_window(area_hourly_load(spark, data_dir)), ["area"], "ds", "total_load", list(periods))
+
+
+def peak_shares(hourly: DataFrame) -> DataFrame:
+    """The hour of each month's largest total load in ``hourly`` (``zone_id, ds,
+    load``), and every zone's part in it.
+
+    Hours are summed over zones first; what comes back to the zones is one row
+    per month."""
+    month = month_start(F.col("ds")).alias("month_start")
+    system = hourly.groupBy("ds").agg(F.sum("load").alias("system_load"))
+    top = F.min(F.struct((-F.col("system_load")).alias("least"), "ds")).alias("top")
+    peaks = system.groupBy(month).agg(top).select("month_start", F.col("top.ds").alias("peak_ds"), (-F.col("top.least")).alias("system_load"))
+    at_peak = F.max(F.when(F.col("ds") == F.col("peak_ds"), F.col("load"))).alias("zone_load")
+    zones = hourly.withColumn("month_start", month).join(F.broadcast(peaks), "month_start")
+    zones = zones.groupBy("month_start", "zone_id").agg(F.first("peak_ds").alias("peak_ds"), F.first("system_load").alias("system_load"), at_peak, F.max("load").alias("zone_peak"))
+    return zones.where("zone_load is not null").select(
+        "month_start", "zone_id", "peak_ds", "system_load", "zone_load",
+        F.try_divide("zone_load", "system_load").alias("share"), "zone_peak", F.try_divide("zone_load", "zone_peak").alias("coincidence"),
+    )
+
+
+def system_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's part in the monthly system peak, the usual basis for
+    sharing out capacity costs; gaps are filled so that no outage lowers it."""
+    return peak_shares(load_interpolated_hourly(spark, data_dir).select("zone_id", "ds", "load"))

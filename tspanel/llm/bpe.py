@@ -66,8 +66,8 @@ class Vocabulary:
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
 
-    def replay(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of every word (none may be empty)."""
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of every word (none may be empty) as 32-bit integers."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         starts = np.concatenate(([0], np.cumsum(lengths + 1)))
         raw = np.frombuffer(b"\0".join(words) + b"\0", dtype=np.uint8)
@@ -81,8 +81,9 @@ class Vocabulary:
         where = where[np.argsort(ranks[where], kind="stable")]
         found, first = np.unique(ranks[where], return_index=True)
         index: dict[int, list[int]] = defaultdict(list)
-        for rank, places in zip(found.tolist(), np.split(where, first[1:]), strict=False):
-            index[rank] = places.tolist()
+        places = where.tolist()
+        for rank, begin, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(places)], strict=False):
+            index[rank] = places[begin:end]
 
         symbol, end_of = ids.tolist(), starts[1:].tolist()
         after = list(range(1, len(symbol) + 1))
@@ -130,7 +131,8 @@ class Vocabulary:
         kept = out != GONE
         counts = np.add.reduceat(kept, starts[:-1]) - 1
         out = out[kept & (out != END)]
-        return np.split(out, np.cumsum(counts)[:-1])
+        ends, raw = (4 * np.cumsum(counts)).tolist(), out.tobytes()
+        return [raw[begin:end] for begin, end in zip([0, *ends], ends, strict=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as 32-bit integers, one after the other."""
@@ -141,7 +143,7 @@ class Vocabulary:
             new = list(set().union(*split))
         if new:
             found = self.replay([word.encode() for word in new])
-            self.known.update(zip(new, (ids.tobytes() for ids in found), strict=True))
+            self.known.update(zip(new, found, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> bytes:

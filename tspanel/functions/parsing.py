@@ -17,15 +17,23 @@ def hour_columns(prefix: str = "h", count: int = 24) -> list[str]:
     return [f"{prefix}{k}" for k in range(1, count + 1)]
 
 
+def _plain(raw: Column) -> Column:
+    return F.translate(raw.cast("string"), ",", "")
+
+
+def is_number(raw: Column) -> Column:
+    """Whether :func:`parse_number` reads a number, found without reading it."""
+    text = _plain(raw)
+    # Up to 300 characters can't overflow, so that only longer texts are read.
+    finite = (F.length(text) <= 300) | (F.abs(text.try_cast("double")) < float("inf"))
+    return F.coalesce(text.rlike(DECIMAL_TEXT) & finite, F.lit(False))
+
+
 def parse_number(raw: Column) -> Column:
     """Delete every comma and read the rest as a double; anything that is not a
     finite decimal number (null, empty text, 'n/a', 'NaN', free-text notes)
     becomes null.  Never raises, whatever the text."""
-    text = F.translate(raw.cast("string"), ",", "")
-    number = text.try_cast("double")
-    # Up to 300 characters can't overflow, so that only longer texts are read twice.
-    finite = (F.length(text) <= 300) | (F.abs(number) < float("inf"))
-    return F.when(text.rlike(DECIMAL_TEXT) & finite, number)
+    return F.when(is_number(raw), _plain(raw).try_cast("double"))
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -27,7 +27,7 @@ from tspanel.functions.calendar import (
     weekday_name,
 )
 from tspanel.functions.keys import normalize_label
-from tspanel.functions.parsing import hour_columns, parse_number
+from tspanel.functions.parsing import hour_columns, is_number
 from tspanel.operators import calendar_aggs, grid, quality
 from tspanel.operators.reshape import day_start, wide_means, wide_to_long
 from tspanel.sources.tables import read_table, spread
@@ -83,7 +83,7 @@ def load_long(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 def _missing_cells(df: DataFrame) -> Column:
-    return sum((F.when(parse_number(F.col(h)).isNull(), 1).otherwise(0) for h in HOURS), F.lit(0))
+    return sum((F.when(is_number(F.col(h)), 0).otherwise(1) for h in HOURS), F.lit(0))
 
 
 def load_hours_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def area_zone_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
     """Approximate distinct reporting zones per area and month (HyperLogLog++).
     A zone reports when a wide row dated in the month has a readable value."""
     df = wide(spark, data_dir)
-    has_reading = F.greatest(*[parse_number(F.col(h)).isNotNull() for h in HOURS])
+    has_reading = F.greatest(*[is_number(F.col(h)) for h in HOURS])
     day = day_start()
     return (
         df.where(day.isNotNull() & has_reading)

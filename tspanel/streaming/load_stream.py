@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tspanel.functions.parsing import hour_columns, parse_number
+from tspanel.functions.parsing import hour_columns, is_number
 from tspanel.operators.reshape import day_start, wide_to_long
 
 WIDE_SCHEMA = "zone_id BIGINT, area STRING, year INT, month INT, day INT, " + ", ".join(
@@ -57,7 +57,7 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 def missing_counts_stream(wide: DataFrame) -> DataFrame:
     """Running count of missing readings per zone and date (real dates only)."""
-    missing = sum((F.when(parse_number(F.col(h)).isNull(), 1).otherwise(0) for h in hour_columns()), F.lit(0))
+    missing = sum((F.when(is_number(F.col(h)), 0).otherwise(1) for h in hour_columns()), F.lit(0))
     rows = wide.select("zone_id", F.to_date(day_start()).alias("date"), missing.alias("_m")).where(
         F.col("date").isNotNull() & (F.col("_m") > 0)
     )

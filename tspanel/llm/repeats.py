@@ -4,8 +4,10 @@ Comparing the suffix at every byte would shuffle each text hundreds of times
 over.  Instead every window of ``LENGTH`` bytes is assigned to its anchor, the
 piece of ``PIECE`` bytes in it with the smallest hash.  Equal windows have
 equal anchors at equal places, so neighbouring windows with one anchor travel
-as a single stretch.  Stretches that occur twice are repeats as a whole; only
-where stretches share an anchor but differ are single windows compared.
+as a single stretch.  Stretches that occur twice are repeats as a whole.
+Where stretches share an anchor but differ, blocks of windows at equal places
+from the anchor are compared by the bytes that all windows of a block share,
+and single windows only in the blocks that agree in those.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tspanel.llm.storage import checkpointed, read
 
-LENGTH, PIECE = 200, 32
+LENGTH, PIECE, BLOCK = 200, 32, 16
 
 _RANDOM = np.random.default_rng(11).integers(0, 2**64, (2, 256), dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -47,11 +49,11 @@ class Hashes:
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, anchor's hash and hash of all bytes of
-    every stretch of windows that share an anchor."""
+    """First window, number of windows, anchor's place and hash, and hash of all
+    bytes of every stretch of windows that share an anchor."""
     n = len(text) - LENGTH + 1
     if n <= 0:
-        return tuple(np.empty(0, np.int64) for _ in range(4))
+        return tuple(np.empty(0, np.int64) for _ in range(5))
     hashes, places = Hashes(text), np.arange(len(text) - PIECE + 1)
     pieces = hashes.of(places, places + PIECE)
     least, width, span = pieces >> np.uint64(32) << np.uint64(32) | places.astype(np.uint64), 1, LENGTH - PIECE + 1
@@ -62,7 +64,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     anchors = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     count = np.diff(np.append(first, n))
-    return first, count, pieces[anchors[first]].view(np.int64), (hashes.of(first, first + count + LENGTH - 1) + count.astype(np.uint64)).view(np.int64)
+    return first, count, anchors[first], pieces[anchors[first]].view(np.int64), (hashes.of(first, first + count + LENGTH - 1) + count.astype(np.uint64)).view(np.int64)
 
 
 def _batch(columns: dict, keys: list, sizes: list[int]) -> pa.RecordBatch:
@@ -73,19 +75,45 @@ def _batch(columns: dict, keys: list, sizes: list[int]) -> pa.RecordBatch:
 def _all_stretches(batches):
     for batch in batches:
         found = [stretches(t.as_py()) for t in batch.column(2)]
-        columns = {name: [f[i] for f in found] for i, name in enumerate(("first", "n", "anchor", "bytes"))}
+        columns = {name: [f[i] for f in found] for i, name in enumerate(("first", "n", "at", "anchor", "bytes"))}
         yield _batch(columns, batch.columns[:2], [len(f[0]) for f in found])
 
 
-def _windows(batches):
-    for batch in batches:
-        found = []
-        for text, runs in zip(batch.column(2), batch.column(3), strict=True):
-            text = text.as_py()
-            places = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in runs.as_py()])
-            found.append((places, *(Hashes(text, table).of(places, places + LENGTH).view(np.int64) for table in (0, 1))))
-        columns = {name: [f[i] for f in found] for i, name in enumerate(("first", "w1", "w2"))}
-        yield _batch(columns, batch.columns[:2], [len(f[0]) for f in found])
+def blocks(text: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
+    """First window, number of windows and hash of the shared bytes of every
+    block in stretches.  A block's windows begin at most ``BLOCK`` - 1 bytes
+    apart, on a grid that is fixed to the anchor, so equal windows lie in
+    blocks with equal shared bytes."""
+    first, n, at = (np.array([r[k] for r in runs], dtype=np.int64) for k in ("first", "n", "at"))
+    low, high = (at - first - n + 1) // BLOCK, (at - first) // BLOCK
+    size = high - low + 1
+    run = np.repeat(np.arange(len(runs)), size)
+    block = high[run] - np.arange(len(run)) + np.repeat(np.cumsum(size) - size, size)
+    shared = at[run] - BLOCK * block  # where the last window of a whole block begins
+    start, end = np.maximum(shared - BLOCK + 1, first[run]), np.minimum(shared + 1, (first + n)[run])
+    return start, end - start, Hashes(text).of(shared, shared + LENGTH - BLOCK + 1).view(np.int64)
+
+
+def windows(text: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
+    """Place and two hashes of every window in runs of windows."""
+    places = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in runs])
+    return places, *(Hashes(text, table).of(places, places + LENGTH).view(np.int64) for table in (0, 1))
+
+
+def _once_a_text(find, names: tuple[str, ...]):
+    """Arrow function applying ``find`` to texts and their runs; copies that
+    follow each other are searched once."""
+
+    def apply(batches):
+        last = None
+        for batch in batches:
+            keys, found = list(zip(*(c.to_pylist() for c in batch.columns[:2]), strict=True)), []
+            for key, text, runs in zip(keys, batch.column(2), batch.column(3), strict=True):
+                found.append(find(text.as_py(), runs.as_py()) if key != last else tuple(np.empty(0, np.int64) for _ in names))
+                last = key
+            yield _batch({name: [f[i] for f in found] for i, name in enumerate(names)}, batch.columns[:2], [len(f[0]) for f in found])
+
+    return apply
 
 
 def _removed(text: bytes, runs: list[dict]) -> tuple[int, int, bytes]:
@@ -110,20 +138,26 @@ def without_repeats(docs: DataFrame, text: str = "text", out: str = "kept") -> D
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keys = {"_a": F.xxhash64(body), "_b": F.crc32(body) * 2**31 + F.length(body) % 2**31}
     texts = docs.select(keys["_a"].alias("a"), keys["_b"].alias("b"), body.alias("body")).where(F.length("body") >= LENGTH)
-    found = checkpointed(texts.mapInArrow(_all_stretches, "a long, b long, first long, n long, anchor long, bytes long"))
+    found = checkpointed(texts.mapInArrow(_all_stretches, "a long, b long, first long, n long, at long, anchor long, bytes long"))
 
-    kinds = found.groupBy("anchor", "bytes").agg(F.count("*").alias("times"), F.min(F.struct("a", "b", "first", "n")).alias("one"))
+    kinds = found.groupBy("anchor", "bytes").agg(F.count("*").alias("times"), F.min(F.struct("a", "b", "first", "n", "at")).alias("one"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     kinds = checkpointed(kinds.join(shared, "anchor", "left").where("times > 1 or kinds > 1"))
     whole = found.join(kinds.where("times > 1").select("anchor", "bytes"), ["anchor", "bytes"], "left_semi").select("a", "b", "first", "n").distinct()
 
+    def searched(runs: DataFrame, find, *names: str) -> DataFrame:
+        runs = runs.groupBy("a", "b").agg(F.collect_list(F.struct(*[c for c in runs.columns if c not in "ab"])).alias("runs"))
+        schema = "a long, b long, " + ", ".join(f"{name} long" for name in names)
+        return checkpointed(texts.join(runs, ["a", "b"]).select("a", "b", "body", "runs").mapInArrow(_once_a_text(find, names), schema))
+
+    def repeated(df: DataFrame, *keys: str) -> DataFrame:
+        place = F.struct("a", "b", "first")
+        twice = df.groupBy(*keys).agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x != y").select(*keys)
+        return df.join(twice, list(keys), "left_semi").drop(*keys)
+
     # One example of each stretch that shares its anchor with different ones.
-    unsure = kinds.where("kinds > 1").select("one.*").groupBy("a", "b").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    windows = texts.join(unsure, ["a", "b"]).select("a", "b", "body", "runs").mapInArrow(_windows, "a long, b long, first long, w1 long, w2 long")
-    windows = checkpointed(windows)
-    place = F.struct("a", "b", "first")
-    twice = windows.groupBy("w1", "w2").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x != y").select("w1", "w2")
-    single = windows.join(twice, ["w1", "w2"], "left_semi").select("a", "b", "first", F.lit(1).cast("long").alias("n")).distinct()
+    alike = repeated(searched(kinds.where("kinds > 1").select("one.*"), blocks, "first", "n", "shared"), "shared")
+    single = repeated(searched(alike, windows, "first", "w1", "w2"), "w1", "w2").withColumn("n", F.lit(1).cast("long")).distinct()
 
     runs = whole.unionByName(single).groupBy(F.col("a").alias("_a"), F.col("b").alias("_b")).agg(F.collect_list(F.struct("first", "n")).alias("_runs"))
 

@@ -138,17 +138,18 @@ def without_repeats(docs: DataFrame, text: str = "text", out: str = "kept") -> D
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keys = {"_a": F.xxhash64(body), "_b": F.crc32(body) * 2**31 + F.length(body) % 2**31}
     texts = docs.select(keys["_a"].alias("a"), keys["_b"].alias("b"), body.alias("body")).where(F.length("body") >= LENGTH)
-    found = checkpointed(texts.mapInArrow(_all_stretches, "a long, b long, first long, n long, at long, anchor long, bytes long"))
+    found = checkpointed(texts.mapInArrow(_all_stretches, "a long, b long, first long, n long, at long, anchor long, bytes long"), free_shuffles=True)
 
     kinds = found.groupBy("anchor", "bytes").agg(F.count("*").alias("times"), F.min(F.struct("a", "b", "first", "n", "at")).alias("one"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    kinds = checkpointed(kinds.join(shared, "anchor", "left").where("times > 1 or kinds > 1"))
+    kinds = checkpointed(kinds.join(shared, "anchor", "left").where("times > 1 or kinds > 1"), free_shuffles=True)
     whole = found.join(kinds.where("times > 1").select("anchor", "bytes"), ["anchor", "bytes"], "left_semi").select("a", "b", "first", "n").distinct()
 
     def searched(runs: DataFrame, find, *names: str) -> DataFrame:
         runs = runs.groupBy("a", "b").agg(F.collect_list(F.struct(*[c for c in runs.columns if c not in "ab"])).alias("runs"))
         schema = "a long, b long, " + ", ".join(f"{name} long" for name in names)
-        return checkpointed(texts.join(runs, ["a", "b"]).select("a", "b", "body", "runs").mapInArrow(_once_a_text(find, names), schema))
+        found = texts.join(runs, ["a", "b"]).select("a", "b", "body", "runs").mapInArrow(_once_a_text(find, names), schema)
+        return checkpointed(found, free_shuffles=True)
 
     def repeated(df: DataFrame, *keys: str) -> DataFrame:
         place = F.struct("a", "b", "first")

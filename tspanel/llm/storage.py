@@ -26,8 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """``df`` computed once and stored in the shared folder, so that a lost
-    executor costs a re-read and not a recomputation."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    executor costs a re-read and not a recomputation.  ``free_shuffles``
+    deletes what was shuffled for it as soon as it is stored; ``df`` itself
+    may then not be used again."""
+    spark = df.sparkSession
+    shared_folder(spark)
+    if not free_shuffles:
+        return df.checkpoint()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(setting, before)

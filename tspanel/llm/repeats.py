@@ -6,8 +6,8 @@ piece of ``PIECE`` bytes in it with the smallest hash.  Equal windows have
 equal anchors at equal places, so neighbouring windows with one anchor travel
 as a single stretch.  Stretches that occur twice are repeats as a whole.
 Where stretches share an anchor but differ, blocks of windows at equal places
-from the anchor are compared by the bytes that all windows of a block share,
-and single windows only in the blocks that agree in those.
+from the anchor are compared in the same way by the bytes that all windows of a
+block share, and single windows only in blocks that agree in those but differ.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tspanel.llm.storage import checkpointed, read
@@ -80,8 +80,8 @@ def _all_stretches(batches):
 
 
 def blocks(text: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
-    """First window, number of windows and hash of the shared bytes of every
-    block in stretches.  A block's windows begin at most ``BLOCK`` - 1 bytes
+    """First window, number of windows, hash of the shared bytes and hash of all
+    bytes of every block in stretches.  A block's windows begin at most ``BLOCK`` - 1 bytes
     apart, on a grid that is fixed to the anchor, so equal windows lie in
     blocks with equal shared bytes."""
     first, n, at = (np.array([r[k] for r in runs], dtype=np.int64) for k in ("first", "n", "at"))
@@ -91,7 +91,8 @@ def blocks(text: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
     block = high[run] - np.arange(len(run)) + np.repeat(np.cumsum(size) - size, size)
     shared = at[run] - BLOCK * block  # where the last window of a whole block begins
     start, end = np.maximum(shared - BLOCK + 1, first[run]), np.minimum(shared + 1, (first + n)[run])
-    return start, end - start, Hashes(text).of(shared, shared + LENGTH - BLOCK + 1).view(np.int64)
+    hashes, size = Hashes(text), (end - start).astype(np.uint64)
+    return start, end - start, hashes.of(shared, shared + LENGTH - BLOCK + 1).view(np.int64), (hashes.of(start, end + LENGTH - 1) + size).view(np.int64)
 
 
 def windows(text: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
@@ -139,11 +140,18 @@ def without_repeats(docs: DataFrame, text: str = "text", out: str = "kept") -> D
     keys = {"_a": F.xxhash64(body), "_b": F.crc32(body) * 2**31 + F.length(body) % 2**31}
     texts = docs.select(keys["_a"].alias("a"), keys["_b"].alias("b"), body.alias("body")).where(F.length("body") >= LENGTH)
     found = checkpointed(texts.mapInArrow(_all_stretches, "a long, b long, first long, n long, at long, anchor long, bytes long"), free_shuffles=True)
-
-    kinds = found.groupBy("anchor", "bytes").agg(F.count("*").alias("times"), F.min(F.struct("a", "b", "first", "n", "at")).alias("one"))
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    kinds = checkpointed(kinds.join(shared, "anchor", "left").where("times > 1 or kinds > 1"), free_shuffles=True)
-    whole = found.join(kinds.where("times > 1").select("anchor", "bytes"), ["anchor", "bytes"], "left_semi").select("a", "b", "first", "n").distinct()
+    place = F.xxhash64("a", "b", "first")
+    elsewhere = F.min(place) != F.max(place)
+
+    def settled(found: DataFrame, key: str, twice: Column) -> tuple[DataFrame, DataFrame]:
+        """Runs of windows that repeat as a whole, and one example of each run
+        that shares ``key`` with different ones."""
+        one = F.struct(*[c for c in found.columns if c not in (key, "bytes")])
+        kinds = found.groupBy(key, "bytes").agg(twice.alias("twice"), F.min(one).alias("one"))
+        several = kinds.groupBy(key).agg(F.count("*").alias("kinds")).where("kinds > 1")
+        kinds = checkpointed(kinds.join(several, key, "left").where("twice or kinds > 1"), free_shuffles=True)
+        whole = found.join(kinds.where("twice").select(key, "bytes"), [key, "bytes"], "left_semi")
+        return whole.select("a", "b", "first", "n"), kinds.where("kinds > 1").select("one.*")
 
     def searched(runs: DataFrame, find, *names: str) -> DataFrame:
         runs = runs.groupBy("a", "b").agg(F.collect_list(F.struct(*[c for c in runs.columns if c not in "ab"])).alias("runs"))
@@ -151,16 +159,14 @@ def without_repeats(docs: DataFrame, text: str = "text", out: str = "kept") -> D
         found = texts.join(runs, ["a", "b"]).select("a", "b", "body", "runs").mapInArrow(_once_a_text(find, names), schema)
         return checkpointed(found, free_shuffles=True)
 
-    def repeated(df: DataFrame, *keys: str) -> DataFrame:
-        place = F.struct("a", "b", "first")
-        twice = df.groupBy(*keys).agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x != y").select(*keys)
-        return df.join(twice, list(keys), "left_semi").drop(*keys)
-
-    # One example of each stretch that shares its anchor with different ones.
-    alike = repeated(searched(kinds.where("kinds > 1").select("one.*"), blocks, "first", "n", "shared"), "shared")
-    single = repeated(searched(alike, windows, "first", "w1", "w2"), "w1", "w2").withColumn("n", F.lit(1).cast("long")).distinct()
+    whole, unsure = settled(found, "anchor", F.count("*") > 1)
+    alike, unsure = settled(searched(unsure, blocks, "first", "n", "shared", "bytes"), "shared", elsewhere)
+    single = searched(unsure, windows, "first", "w1", "w2")
+    twice = single.groupBy("w1", "w2").agg(elsewhere.alias("twice")).where("twice").select("w1", "w2")
+    single = single.join(twice, ["w1", "w2"], "left_semi").select("a", "b", "first", F.lit(1).cast("long").alias("n"))
 
-    runs = whole.unionByName(single).groupBy(F.col("a").alias("_a"), F.col("b").alias("_b")).agg(F.collect_list(F.struct("first", "n")).alias("_runs"))
+    runs = whole.unionByName(alike).unionByName(single).distinct().groupBy(F.col("a").alias("_a"), F.col("b").alias("_b"))
+    runs = checkpointed(runs.agg(F.collect_list(F.struct("first", "n")).alias("_runs")), free_shuffles=True)
 
     kept_type = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("bytes", pa.binary())])
 

@@ -39,6 +39,6 @@ def checkpointed(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:
-        return df.checkpoint()
+        return df.select("*").checkpoint()  # a query reads the setting when it is made
     finally:
         spark.conf.set(setting, before)

@@ -5,7 +5,10 @@ the non-negative unbiased risk: the loss of calling positives negative is
 estimated from the trusted positives, weighted by the class prior, and taken
 off the loss of calling all unlabelled text negative; whenever that
 difference falls below zero, which only overfitting can cause, the step goes
-the other way.
+the other way.  The class prior comes from the same two samples: where a set of
+texts holds a share ``u`` of the unlabelled and ``p`` of the positives, at most
+``u / p`` of the unlabelled can be positive, and the highest scores give the
+least such bound.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tspanel.llm.storage import read
 
-#: Labelled documents that the classifier is fitted on, at most.
+#: Labelled documents, and as many unlabelled ones, that the classifier is fitted on, at most.
 MAX_FIT_ROWS = 20_000
 #: Documents scoring less are rejected.
 THRESHOLD = 0.3
@@ -56,6 +59,26 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return np.append(plain, w[-1] - plain @ mean)
 
 
+def estimated_prior(on_positive: np.ndarray, on_unlabelled: np.ndarray) -> float:
+    """Share of positives among unlabelled texts, from the scores of both: the
+    least ratio of the shares above a score, where each share may be off by
+    its sampling error."""
+    cuts = np.unique(on_positive)
+    p, u = (1 - np.searchsorted(np.sort(x), cuts) / len(x) for x in (on_positive, on_unlabelled))
+    error = np.sqrt(np.log(40) / 2 / len(on_positive)) + np.sqrt(np.log(40) / 2 / len(on_unlabelled))
+    best = np.argmin((u + error) / p)
+    return float(np.clip(u[best] / p[best], 0.01, 0.99))
+
+
+def fit_with_prior(positive: np.ndarray, unlabelled: np.ndarray, rounds: int = 3) -> np.ndarray:
+    """Weights fitted in turns with the class prior that their scores give."""
+    prior = 0.5
+    for _ in range(rounds):
+        weights = fit(positive, unlabelled, prior)
+        prior = estimated_prior(*(x @ weights[:-1] for x in (positive, unlabelled)))
+    return fit(positive, unlabelled, prior)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the fifth of the ids that no classifier learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -63,24 +86,26 @@ def held_out(doc_id: str = "doc_id"):
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> np.ndarray | None:
     """Weights learnt from ``docs`` (``doc_id``, ``text``) and ``labels``
-    (``doc_id``, ``quality``): documents marked 1 are the trusted positives,
-    the same sample with its marks hidden is the unlabelled text, and the
-    share of 1 estimates the class prior.
+    (``doc_id``, ``quality``).  Documents marked 1 are the trusted positives;
+    other marks are not used.  The unlabelled text is a sample of all ``docs``.
 
-    At most ``max_rows`` labelled documents, chosen by a hash of their id, are
-    used.  Without any positive there is nothing to learn: None."""
+    At most ``max_rows`` documents of each kind, chosen by a hash of their id,
+    are used.  Without any positive there is nothing to learn: None."""
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    marked = labels.where("doc_id is not null and quality is not null").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    # max_rows bounds the broadcast side; repeated ids are averaged to one row.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measured(F.col("text").cast("binary")).alias("f"))
-    sample = rows.groupBy("doc_id", "quality").agg(*(F.avg(F.col("f")[i]) for i in range(N_FEATURES))).orderBy("doc_id").toPandas()
-    x, positive = sample.iloc[:, 2:].to_numpy(float), sample["quality"].to_numpy() == 1
-    return fit(x[positive], x, positive.mean()) if positive.any() else None
+    def sample(ids: DataFrame) -> np.ndarray:
+        chosen = ids.where("doc_id is not null").where(~held_out()).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        # max_rows bounds the broadcast side; repeated ids are averaged to one row.
+        rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", measured(F.col("text").cast("binary")).alias("f"))
+        means = rows.groupBy("doc_id").agg(*(F.avg(F.col("f")[i]) for i in range(N_FEATURES))).orderBy("doc_id").toPandas()
+        return means.iloc[:, 1:].to_numpy(float)
+
+    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    positive = sample(good)
+    return fit_with_prior(positive, sample(docs)) if len(positive) else None
 
 
 def scored(docs: DataFrame, weights: np.ndarray | None, text: str = "text", out: str = "score") -> DataFrame:

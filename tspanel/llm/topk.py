@@ -20,6 +20,8 @@ from tspanel.llm.storage import read
 QUERY_BLOCK = 4096
 #: Terms that are probed between two looks at which vectors stay competitive.
 PROBE = 8
+#: Vectors scored in full by a task that has no k-th best score yet.
+FIRST = 256
 
 
 class Best:
@@ -105,7 +107,7 @@ def _shard(queries, k: int):
         terms = queries.value["terms"].combine_chunks()
         width = max(1, int(np.diff(terms.offsets.to_numpy()).max()))
         asked, best = _matrix(terms, width), [Best(k) for _ in own]
-        for batch in batches:
+        for batch in (part for b in batches for part in (b[:FIRST], b[FIRST:])):
             if batch.num_rows:
                 ids, block = batch.column(0).to_numpy(), np.ascontiguousarray(_matrix(batch.column(1), width).T)
                 low, high = block.min(axis=1), block.max(axis=1)

@@ -10,11 +10,14 @@ the rest are compared word by word.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tspanel.llm.storage import checkpointed, read
 
@@ -23,6 +26,9 @@ SHINGLE = 3
 #: Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8_000_000
 
+#: An odd number that mixes the hashes of neighbouring words.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 #: Lower-cases A-Z and blanks every ASCII character that is not a letter or digit.
 _AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -34,36 +40,90 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_AS_WORDS).split()
 
 
-def _shingles(words: list[bytes], size: int):
-    return zip(*(words[i:] for i in range(size)), strict=False)
+class Windows(NamedTuple):
+    """The different windows of a benchmark block, in arrays of a few bytes an
+    entry.  ``text`` holds the words of all items, a space after each."""
+
+    text: bytes
+    begins: np.ndarray  # where each window begins in text
+    ends: np.ndarray
+    n_words: np.ndarray
+    offsets: np.ndarray  # of the rarest shingle in its window
+    keys: np.ndarray  # hashes of the rarest shingles, ascending
+    sizes: list[int]  # words in a shingle
+    owners: np.ndarray  # numbers of the items that hold a window, one window after the other
+    owned: np.ndarray  # where each window's owners begin
+    items: list[str | None]
+
+
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _windows(items: list[tuple[str | None, list[bytes]]], window: int) -> dict[tuple, set]:
-    """Item ids by window (a tuple of words)."""
-    owners = defaultdict(set)
-    for item, words in items:
-        size = min(window, len(words))
-        for w in _shingles(words, size) if size else ():
-            owners[w].add(item)
-    return owners
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    total = np.full(max(len(hashes) - size + 1, 0), size, np.uint64)
+    for i in range(size if len(total) else 0):
+        total = total * _FACTOR + hashes[i : i + len(total)]
+    return total
 
 
-def _frequency(docs: DataFrame, text: str, wanted) -> Counter:
-    """Occurrences in all documents of the shingles in the broadcast ``wanted``."""
+def _places(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``found`` are in the ascending ``keys``, and where they begin there."""
+    at = np.searchsorted(keys, found)
+    hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == found)
+    return hit, at[hit]
+
+
+def _frequency(docs: DataFrame, text: str, keys: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Occurrences in all documents of the shingles with the ascending hashes ``keys``."""
+    wanted = docs.sparkSession.sparkContext.broadcast(keys)
 
     def count(batches):
-        numbers = {s: i for i, s in enumerate(wanted.value)}
-        sizes = {len(s) for s in numbers}
-        seen = Counter()
+        often = np.zeros(len(wanted.value), np.int64)
         for batch in batches:
             for t in batch.column(0):
-                words = words_of(t.as_py())
+                hashes = hashes_of(words_of(t.as_py()))
                 for size in sizes:
-                    seen.update(filter(numbers.__contains__, _shingles(words, size)))
-        yield pa.RecordBatch.from_pydict({"shingle": pa.array([numbers[s] for s in seen], pa.int64()), "n": pa.array(seen.values(), pa.int64())})
-
-    counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n"))
-    return Counter({wanted.value[i]: n for i, n in counted.collect()})
+                    np.add.at(often, _places(wanted.value, _runs(hashes, size))[1], 1)
+        seen = np.flatnonzero(often)
+        yield pa.RecordBatch.from_pydict({"shingle": seen, "n": often[seen]})
+
+    counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(len(keys), np.int64)
+    often[counted["shingle"].to_numpy(np.int64)] = counted["n"]
+    return often
+
+
+def _windows(items: list[tuple[str | None, list[bytes]]], window: int, often) -> Windows:
+    """The windows of ``items``, which all have words.  ``often`` gives the
+    occurrences of shingles by their ascending hashes and sizes."""
+    hashes = [hashes_of(words) for _, words in items]
+    shingles = [_runs(h, min(SHINGLE, window, len(h))) for h in hashes]
+    keys = np.unique(np.concatenate(shingles))
+    sizes = sorted({min(SHINGLE, window, len(h)) for h in hashes})
+    counts = often(keys, sizes)
+    rarity = np.empty(len(keys), np.int64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(keys))
+
+    columns, first = [], 0
+    for i, (h, s) in enumerate(zip(hashes, shingles, strict=True)):
+        size = min(window, len(h))
+        per_window = size - min(SHINGLE, size) + 1
+        offsets = np.lib.stride_tricks.sliding_window_view(rarity[np.searchsorted(keys, s)], per_window).argmin(axis=1)
+        starts = np.arange(len(offsets))
+        columns.append((_runs(h, size), first + starts, np.full(len(starts), size), offsets, s[starts + offsets], np.full(len(starts), i)))
+        first += len(h)
+    whole, starts, n_words, offsets, rarest, owner = (np.concatenate(c) for c in zip(*columns, strict=True))
+
+    # Windows of equal words are kept once, with all the items that hold them, by rarest shingle.
+    order = np.lexsort((owner, whole, rarest))
+    new = np.flatnonzero(np.diff(whole[order], prepend=~whole[order[:1]]))
+    kept = order[new]
+    at = np.cumsum([0, *(len(w) + 1 for _, words in items for w in words)])
+    text = b"".join(w + b" " for _, words in items for w in words)
+    begins, ends = at[starts[kept]], at[starts[kept] + n_words[kept]]
+    return Windows(text, begins, ends, n_words[kept].astype(np.int32), offsets[kept].astype(np.int32), rarest[kept], sizes, owner[order].astype(np.int32), np.append(new, len(order)), [i for i, _ in items])
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[dict]:
@@ -76,18 +136,20 @@ def _merged(spans: list[tuple[int, int]]) -> list[dict]:
     return out
 
 
-def _search(words: list[bytes], prefixes: dict, sizes: set[int], owners: dict) -> tuple[list, set]:
-    spans, items = [], set()
-    for size in sizes:
-        if prefixes.keys().isdisjoint(_shingles(words, size)):
-            continue
-        for place, shingle in enumerate(_shingles(words, size)):
-            for offset, window in prefixes.get(shingle, ()):
-                start, end = place - offset, place - offset + len(window)
-                if start >= 0 and end <= len(words) and tuple(words[start:end]) == window:
+def _search(words: list[bytes], index: Windows) -> tuple[list, set]:
+    """Spans of ``words`` that are windows, and the ids of their items."""
+    spans, windows, hashes = [], set(), hashes_of(words)
+    for size in index.sizes:
+        for place, w in zip(*(x.tolist() for x in _places(index.keys, _runs(hashes, size))), strict=True):
+            key = index.keys[w]
+            while w < len(index.keys) and index.keys[w] == key:
+                start = place - int(index.offsets[w])
+                end = start + int(index.n_words[w])
+                if start >= 0 and end <= len(words) and b" ".join(words[start:end]) == index.text[index.begins[w] : index.ends[w] - 1]:
                     spans.append((start, end))
-                    items |= owners[window]
-    return spans, items
+                    windows.add(w)
+                w += 1
+    return spans, {index.items[i] for w in windows for i in index.owners[index.owned[w] : index.owned[w + 1]]}
 
 
 def _searcher(index):
@@ -98,7 +160,7 @@ def _searcher(index):
         rows = []
         for t, earlier in zip(texts, before, strict=True):
             words, earlier = words_of(t.as_py()), earlier.as_py() or {"spans": [], "items": []}
-            spans, ids = _search(words, *index.value)
+            spans, ids = _search(words, index.value) if index else ([], set())
             spans += [(s["start"], s["end"]) for s in earlier["spans"]]
             rows.append({"n_words": len(words), "spans": _merged(spans), "items": sorted((ids - {None}) | set(earlier["items"]))})
         return pa.array(rows, FOUND)
@@ -121,14 +183,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     block_of = F.pmod(F.xxhash64("item", "words"), F.lit(n_blocks))
     found = docs.withColumn(out, F.lit(None).cast(FOUND_TYPE))
     for k in range(n_blocks):
-        owners = _windows([(r.item, words_of(bytes(r.words))) for r in items.where(block_of == k).collect()], window)
-        wanted = sorted({s for w in owners for s in _shingles(w, min(SHINGLE, len(w)))})
-        often = _frequency(docs, text, context.broadcast(wanted)) if wanted else Counter()
-        prefixes = defaultdict(list)
-        for w in owners:
-            _, offset, rarest = min((often[s], i, s) for i, s in enumerate(_shingles(w, min(SHINGLE, len(w)))))
-            prefixes[rarest].append((offset, w))
-        index = context.broadcast((dict(prefixes), {len(s) for s in prefixes}, dict(owners)))
+        block = [(r.item, words_of(bytes(r.words))) for r in items.where(block_of == k).toLocalIterator()]
+        block = [(item, words) for item, words in block if words]
+        index = context.broadcast(_windows(block, window, partial(_frequency, docs, text))) if block else None
         found = found.withColumn(out, _searcher(index)(F.col(text).cast("binary"), F.col(out)))
         if k + 1 < n_blocks:
             found = checkpointed(found)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tspanel.operators.correlation import acf_at, acf_sums, centred_lags
+from tspanel.sources.tables import checkpointed
 
 ACF_FEATURE_NAMES = ["x_acf1", "x_acf10", "diff1_acf1", "diff1_acf10", "diff2_acf1", "diff2_acf10", "seas_acf1"]
 
@@ -200,7 +201,6 @@ def local_outlier_factor(
     the k-th distance keep every tied neighbour."""
     from pyspark.ml.feature import QuantileDiscretizer
 
-    spark = df.sparkSession
     key = F.struct(*[F.col(i) for i in ids]).alias("_id")
     pts = df.select(key, *cols)
     n = pts.count()
@@ -213,7 +213,7 @@ def local_outlier_factor(
     disc = QuantileDiscretizer(numBuckets=buckets, inputCol="_proj", outputCol="_b", relativeError=1e-4)
     bucketizer = disc.fit(pts)
     pts = bucketizer.transform(pts).withColumn("_b", F.col("_b").cast("int"))
-    pts = pts.checkpoint() if spark.sparkContext.getCheckpointDir() else pts
+    pts = checkpointed(pts)
 
     bounds = pts.groupBy("_b").agg(F.min("_proj").alias("_lo"), F.max("_proj").alias("_hi"))
     below = bounds.select((F.col("_b") + 2).alias("_b"), F.col("_hi").alias("_out_hi"))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tspanel.operators import grid
+from tspanel.plans import load
 
 DAYS = "zone_id long, _day timestamp_ntz, _means array<double>"
 
@@ -33,3 +34,9 @@ def test_filled_hours_equal_a_grid_filled_hour_by_hour(spark, days):
     expected = sorted(map(tuple, want.select(columns).collect()))
     assert sorted(map(tuple, got.select(columns).collect())) == expected and len(expected) == 8 * 24 + 2 + 1
     assert plan(got).count("Sort [") == 1 and "Sort [zone_id" in plan(got) and "_day" in plan(got).split("Sort [")[1].splitlines()[0]
+
+
+def test_area_totals_are_shuffled_by_day(spark, odd_dir):
+    text = plan(load.area_hourly_load(spark, odd_dir))
+    assert "hashpartitioning(area" in text
+    assert all("_day" in line for line in text.splitlines() if "hashpartitioning(area" in line)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tspanel.operators import grid
-from tspanel.plans import load
+from tspanel.plans import catalogue, load
 
 DAYS = "zone_id long, _day timestamp_ntz, _means array<double>"
 
@@ -40,3 +40,12 @@ def test_area_totals_are_shuffled_by_day(spark, odd_dir):
     text = plan(load.area_hourly_load(spark, odd_dir))
     assert "hashpartitioning(area" in text
     assert all("_day" in line for line in text.splitlines() if "hashpartitioning(area" in line)
+
+
+def test_catalogue_shuffles_a_day_of_hours_as_one_row(spark):
+    at = [dt.datetime(2005, 1, 1, h) for h in (3, 4, 4, 9)] + [dt.datetime(2005, 1, 3, 0)]
+    panel = spark.createDataFrame([("load_history", "1", t, float(k)) for k, t in enumerate(at)], "source string, unique_id string, ds timestamp_ntz, y double")
+    got = catalogue.catalogue(panel)
+    row = got.collect()[0]
+    assert (row.n, row.n_missing, row.mean_y, row.first_ds, row.last_ds) == (5, 46 - 4, 2.0, at[0], at[-1])
+    assert "bit_or" in plan(got)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,12 @@ FREQUENCIES = {
     "prescriptions": "month", "tourism": "quarter", "production": "quarter", "economy": "year",
 }
 
+#: Periods of a block: the hours of a day.
+BLOCK = 24
+
 
-def series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known value of every series: ``source, unique_id, ds, y``."""
+def series_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every known value of every series of each table: ``unique_id, ds, y``."""
     country = read_table(spark, data_dir, "economy").dropDuplicates(["unique_id", "ds"])
     economy = country.unpivot(["unique_id", "ds"], ["gdp", "population", "exports"], "column", "y").select(
         F.concat_ws("/", "unique_id", "column").alias("unique_id"), F.make_date("ds", F.lit(1), F.lit(1)).alias("ds"), "y"
@@ -35,11 +36,10 @@ def series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         "passengers": routes.select(F.concat_ws("/", "airports", "class").alias("unique_id"), "ds", "y"),
         "production": production.unpivot(["ds"], [c for c in production.columns if c != "ds"], "unique_id", "y"),
     }
-    same = [
-        df.select(F.lit(source).alias("source"), F.col("unique_id").cast("string"), F.col("ds").cast("timestamp_ntz"), F.col("y").cast("double"))
+    return {
+        source: df.select(F.col("unique_id").cast("string"), F.col("ds").cast("timestamp_ntz"), F.col("y").cast("double")).where("y is not null")
         for source, df in parts.items()
-    ]
-    return reduce(DataFrame.unionByName, same).where("y is not null")
+    }
 
 
 def _period(frequency: Column, ds: Column) -> Column:
@@ -57,15 +57,18 @@ def _period(frequency: Column, ds: Column) -> Column:
 
 def catalogue(panel: DataFrame) -> DataFrame:
     """One row per series of ``panel``: frequency, span, values, missing
-    periods and mean.  Periods are counted before series, so that a long series
-    is spread over tasks."""
+    periods and mean.  Periods are marked as bits of blocks before series are
+    put together, so that a long series is spread over tasks and a day of hours
+    is shuffled as one row."""
     frequency = F.create_map(*[F.lit(x) for pair in FREQUENCIES.items() for x in pair])[F.col("source")]
-    rows = panel.withColumn("frequency", frequency)
-    periods = rows.groupBy("source", "unique_id", "frequency", _period(F.col("frequency"), F.col("ds")).alias("period")).agg(
-        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("y").alias("n"), F.sum("y").alias("total")
+    rows = panel.withColumn("frequency", frequency).withColumn("period", _period(F.col("frequency"), F.col("ds")))
+    bit = F.call_function("shiftleft", F.lit(1), F.pmod("period", F.lit(BLOCK)).cast("int"))
+    blocks = rows.groupBy("source", "unique_id", "frequency", F.floor(F.col("period") / BLOCK).alias("block")).agg(
+        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"), F.count("y").alias("n"), F.sum("y").alias("total"),
+        F.min("period").alias("first"), F.max("period").alias("last"), F.bit_count(F.bit_or(bit)).alias("present"),
     )
-    missing = F.max("period") - F.min("period") + 1 - F.count("period")
-    return periods.groupBy("source", "unique_id", "frequency").agg(
+    missing = F.max("last") - F.min("first") + 1 - F.sum("present")
+    return blocks.groupBy("source", "unique_id", "frequency").agg(
         F.min("first_ds").alias("first_ds"), F.max("last_ds").alias("last_ds"), F.sum("n").alias("n"), missing.alias("n_missing"), (F.sum("total") / F.sum("n")).alias("mean_y")
     )
 
@@ -73,4 +76,6 @@ def catalogue(panel: DataFrame) -> DataFrame:
 def series_catalogue(spark: SparkSession, data_dir: str, panel_path: str) -> DataFrame:
     """Store the panel of all tables at ``panel_path`` (partitioned by source)
     and list what each series covers, to see what can be forecast."""
-    return catalogue(replace_table(series_panel(spark, data_dir), panel_path, ["source"]))
+    for source, df in series_tables(spark, data_dir).items():  # each into its own partition, so that no row is sorted
+        replace_table(df, f"{panel_path}/source={source}")
+    return catalogue(spark.read.schema("unique_id STRING, ds TIMESTAMP_NTZ, y DOUBLE, source STRING").parquet(panel_path))

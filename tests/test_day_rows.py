@@ -36,6 +36,13 @@ def test_filled_hours_equal_a_grid_filled_hour_by_hour(spark, days):
     assert plan(got).count("Sort [") == 1 and "Sort [zone_id" in plan(got) and "_day" in plan(got).split("Sort [")[1].splitlines()[0]
 
 
+def test_last_days_are_the_end_of_all_hours(spark):
+    start = dt.datetime(2005, 1, 1)
+    days = spark.createDataFrame([(1, start + dt.timedelta(d), [float(d), *[None] * 23]) for d in range(10)], DAYS)
+    whole, end = (sorted(map(tuple, grid.filled_hours(days, ["zone_id"], "load", last_days=n).collect())) for n in (None, 3))
+    assert end == [r for r in whole if r[1] >= start + dt.timedelta(5)] and len(whole) == 9 * 24 + 1
+
+
 def test_area_totals_are_shuffled_by_day(spark, odd_dir):
     text = plan(load.area_hourly_load(spark, odd_dir))
     assert "hashpartitioning(area" in text

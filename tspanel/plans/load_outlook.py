@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tspanel.operators import rolling_origin
+from tspanel.operators import grid, rolling_origin
+from tspanel.operators.reshape import day_means
 from tspanel.plans import load
 from tspanel.plans.load_backtest import MODELS
 from tspanel.sources.tables import checkpointed
@@ -25,6 +26,14 @@ def chosen_models(hourly: DataFrame, origins: int = CHOICE_ORIGINS) -> DataFrame
     return recent.join(rolling_origin.best_model(past, load.ZONE, MODELS), load.ZONE)
 
 
+def latest_hours(spark: SparkSession, data_dir: str, origins: int) -> DataFrame:
+    """The end of :func:`tspanel.plans.load.load_interpolated_hourly`, long
+    enough for ``origins`` weekly origins: only its days are turned into hours."""
+    days = day_means(load.wide(spark, data_dir), load.ZONE)
+    reach = rolling_origin.longest_reach(MODELS, WEEK, origins) // 24 + 2
+    return grid.filled_hours(days, load.ZONE, "load", last_days=reach)
+
+
 def next_week(hourly: DataFrame) -> DataFrame:
     """The 168 hours after each zone's end: ``zone_id, ds, model, forecast, mae``."""
     rows = rolling_origin.next_values(chosen_models(hourly), load.ZONE, "ds", MODELS, WEEK, "HOUR")
@@ -34,7 +43,7 @@ def next_week(hourly: DataFrame) -> DataFrame:
 def load_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecast of every zone for the week after its last reading, by
     the baseline with the smallest mean absolute error over its last four weeks."""
-    return next_week(load.load_interpolated_hourly(spark, data_dir))
+    return next_week(latest_hours(spark, data_dir, CHOICE_ORIGINS))
 
 
 def week_ranges(hourly: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tspanel.operators import grid
-from tspanel.plans import catalogue, load
+from tspanel.plans import catalogue, load, load_weather
 
 DAYS = "zone_id long, _day timestamp_ntz, _means array<double>"
 
@@ -49,6 +49,12 @@ def test_area_totals_are_shuffled_by_day(spark, odd_dir):
     assert all("_day" in line for line in text.splitlines() if "hashpartitioning(area" in line)
 
 
+def test_temperatures_are_never_sent_whole_to_every_task(spark, odd_dir):
+    text = plan(load_weather.load_weather_backcast(spark, odd_dir))
+    joins = [line for line in text.splitlines() if "Join [" in line and "station_id" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_catalogue_shuffles_a_day_of_hours_as_one_row(spark):
     at = [dt.datetime(2005, 1, 1, h) for h in (3, 4, 4, 9)] + [dt.datetime(2005, 1, 3, 0)]
     panel = spark.createDataFrame([("load_history", "1", t, float(k)) for k, t in enumerate(at)], "source string, unique_id string, ds timestamp_ntz, y double")

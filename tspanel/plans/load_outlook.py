@@ -67,4 +67,4 @@ def week_ranges(hourly: DataFrame) -> DataFrame:
 
 def load_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's hourly forecast of every zone with its 80% and 95% ranges."""
-    return week_ranges(load.load_interpolated_hourly(spark, data_dir))
+    return week_ranges(latest_hours(spark, data_dir, RANGE_ORIGINS))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
@@ -30,3 +32,12 @@ def test_any_order_and_restarts_give_the_batch_result(spark, odd_dir, tmp_path):
     assert len(got) and got.index.equals(want.index)
     for c in want:
         assert got[c].tolist() == pytest.approx(want[c].tolist(), rel=1e-9, nan_ok=True)
+
+
+def test_day_rows_are_shuffled_once(spark):
+    """One made-up zone, whose first Monday comes in two batches."""
+    day, none = dt.date(2005, 1, 3), [None] * 23
+    rows = [(1, day, [10.0, *none], 0), (1, day, [20.0, *none], 1), (1, day + dt.timedelta(7), [12.0, 5.0, *none[1:]], 0), (1, day + dt.timedelta(15), [9.0, *none], 0)]
+    errors = error_watch.weekly_errors(spark.createDataFrame(rows, "zone_id long, day date, loads array<double>, batch long"))
+    assert [tuple(r) for r in errors.collect()] == [(1, dt.datetime(2005, 1, 10), 3.0, 3.0, 0.25, 1, 1)]
+    assert errors._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1

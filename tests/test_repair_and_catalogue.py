@@ -63,3 +63,16 @@ def test_catalogue_counts_the_stored_panel(spark, odd_dir, tmp_path):
         assert r.mean_y == pytest.approx(part["y"].mean())
     source = pd.read_parquet(os.path.join(odd_dir, "employment.parquet")).dropna(subset="y").drop_duplicates(["unique_id", "ds"])
     assert (panel["source"] == "employment").sum() == len(source)
+
+
+def test_series_are_decomposed_once_and_in_many_tasks(spark):
+    rows = [(f"s{i}", dt.datetime(2000 + m // 12, m % 12 + 1, 1), float(m % 12 + i)) for i in range(40) for m in range(30)]
+    out = employment.repaired(spark.createDataFrame(rows, "unique_id string, ds timestamp_ntz, y double"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert out.count() == len(rows)
+    out.collect()
+    text = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert text.count("FlatMapGroupsInPandas") == 1
+    below = text.split("FlatMapGroupsInPandas")[1]
+    assert f"{parts}), REPARTITION_BY_NUM" in below
+    assert "AQEShuffleRead" not in below.split("REPARTITION_BY_NUM")[0]

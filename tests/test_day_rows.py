@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tspanel.operators import grid
 from tspanel.plans import catalogue, load, load_weather
@@ -49,6 +50,15 @@ def test_area_totals_are_shuffled_by_day(spark, odd_dir):
     assert all("_day" in line for line in text.splitlines() if "hashpartitioning(area" in line)
 
 
+def test_daily_area_load_is_the_mean_of_its_hours(spark, odd_dir):
+    days = load.area_daily_load(spark, odd_dir)
+    want = {(r.area, r.date): r.load for r in load.area_hourly_load(spark, odd_dir).groupBy("area", F.to_date("ds").alias("date")).agg(F.avg("total_load").alias("load")).collect()}
+    got = {(r.area, r.date): r.load for r in days.collect()}
+    assert got == pytest.approx(want) and len(got) > 100
+    # Neither sets of areas nor 24 sums a row are sorted or shuffled by area.
+    assert "ObjectHashAggregate" not in plan(days) and "bit_or" in plan(days)
+
+
 def test_temperatures_are_never_sent_whole_to_every_task(spark, odd_dir):
     text = plan(load_weather.load_weather_backcast(spark, odd_dir))
     joins = [line for line in text.splitlines() if "Join [" in line and "station_id" in line]

@@ -37,6 +37,17 @@ def test_filled_hours_equal_a_grid_filled_hour_by_hour(spark, days):
     assert plan(got).count("Sort [") == 1 and "Sort [zone_id" in plan(got) and "_day" in plan(got).split("Sort [")[1].splitlines()[0]
 
 
+def test_filled_days_hold_every_filled_hour_once(spark, days):
+    whole = spark.createDataFrame([(3, dt.datetime(2005, 1, d), [float(d + h) for h in range(24)]) for d in (1, 2, 3, 5)], DAYS)
+    both = days.unionByName(whole)
+    rows = grid.filled_days(both, ["zone_id"])
+    hours = rows.selectExpr("zone_id", "_day", "posexplode(_loads) as (h, load)").where("load is not null")
+    got = hours.selectExpr("zone_id", "timestampadd(HOUR, h, cast(_day as timestamp_ntz)) as ds", "load").collect()
+    want = grid.filled_hours(both, ["zone_id"], "load").select("zone_id", "ds", "load").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert rows.where("zone_id = 3").count() == 3 + 24 * 2  # the third day runs into a gap of a day
+
+
 def test_last_days_are_the_end_of_all_hours(spark):
     start = dt.datetime(2005, 1, 1)
     days = spark.createDataFrame([(1, start + dt.timedelta(d), [float(d), *[None] * 23]) for d in range(10)], DAYS)

@@ -38,6 +38,16 @@ def test_upsert_replaces_only_what_is_restated(spark, tmp_path):
     assert load.load_long_upsert(spark, path, updates.limit(0)).count() == 7
 
 
+def test_merging_shuffles_days(spark, tmp_path):
+    day = wide(spark, (1, (2005, 1, 3), {"h1": "10", "h2": "20"}))
+    stored = load.day_hours(load.day_means(day, ["zone_id"]))
+    merged = load.merge_readings(stored.unionByName(stored), load.day_means(wide(spark, (1, (2005, 1, 3), {"h2": "7", "h24": "9"})), ["zone_id"]))
+    (row,) = merged.collect()
+    assert row["_means"] == [10.0, 7.0, *[None] * 21, 9.0]
+    exchanges = [line for line in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert exchanges and all("_day" in line for line in exchanges)
+
+
 def test_validated_ingest_accounts_for_every_row(spark, odd_dir, tmp_path):
     paths = [str(tmp_path / name) for name in ("published", "quarantine")]
     source = pd.read_parquet(os.path.join(odd_dir, "load_history.parquet"))

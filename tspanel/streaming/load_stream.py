@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tspanel.functions.parsing import hour_columns, is_number
+from tspanel.functions.parsing import hour_columns, is_number, number_value
 from tspanel.operators.reshape import day_start, wide_to_long
 
 WIDE_SCHEMA = "zone_id BIGINT, area STRING, year INT, month INT, day INT, " + ", ".join(
@@ -35,8 +35,8 @@ def wide_file_stream(spark: SparkSession, input_dir: str, *, fmt: str = "csv", m
 
 def parsed_readings(wide: DataFrame) -> DataFrame:
     """Present readings of wide rows: zone_id, load, ds."""
-    long = wide_to_long(wide, ["zone_id"], hour_columns(), value_name="load")
-    return long.where(F.col("load").isNotNull()).select("zone_id", "load", "ds")
+    long = wide_to_long(wide, ["zone_id"], hour_columns(), value_name="load", parse=number_value, only=is_number)
+    return long.select("zone_id", "load", "ds")
 
 
 def start_ingest(
